@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import parsing
 from marketlens.operators import catalog as cat
+from marketlens.operators import catalog_reports as reports
+from marketlens.operators import listing_history as hist
+from marketlens.operators import ordered
+from marketlens.operators import review_reports as rrep
+from marketlens.operators import sketches
 from marketlens.operators import relational as rel
 from marketlens.operators import sentiment as sen
 from marketlens.sources import tables
@@ -175,6 +180,203 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                       "average_sentiment_polarity")
 
 
+
+# ---------------------------------------------------------------- catalog reports
+
+def _app_totals(spark, data_dir) -> DataFrame:
+    return sen.polarity_totals_by_app(_valid(spark, data_dir))
+
+
+def _first_reviews(spark, data_dir, columns=None) -> DataFrame:
+    return ordered.first_copies(_reviews(spark, data_dir), columns)
+
+
+def top_apps_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most reviewed catalog apps of each category."""
+    return reports.top_apps_by_category(_catalog(spark, data_dir), 10)
+
+
+def category_rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App counts and mean rating by category and content rating, with subtotals."""
+    return reports.category_rating_rollup(_catalog(spark, data_dir))
+
+
+def content_type_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App counts and mean price over every (type, content rating) combination and totals."""
+    return reports.content_type_cube(_catalog(spark, data_dir))
+
+
+def genre_explode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics per single genre with review-weighted polarity."""
+    return reports.genre_explode_metrics(_catalog(spark, data_dir), _app_totals(spark, data_dir))
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of apps listing each pair of single genres together."""
+    return reports.genre_cooccurrence(_catalog(spark, data_dir))
+
+
+def rating_median_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rating quartiles per category."""
+    return reports.rating_quartiles_by_category(_catalog(spark, data_dir))
+
+
+def content_rating_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps per content rating, one column per rating, per category."""
+    return reports.content_rating_pivot(_catalog(spark, data_dir))
+
+
+def rank_apps_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense and percent rank of rated apps within their categories."""
+    return reports.rank_apps_in_category(_catalog(spark, data_dir))
+
+
+def monthly_update_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps per month of last update, with a running total."""
+    return reports.monthly_update_activity(_catalog(spark, data_dir))
+
+
+def weighted_rating_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-weighted mean rating per category."""
+    return reports.weighted_rating_by_category(_catalog(spark, data_dir))
+
+
+def price_stats_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euro price statistics of paid apps per category."""
+    return reports.price_stats_by_category(_catalog(spark, data_dir))
+
+
+def min_android_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog apps per minimum OS version."""
+    return reports.min_android_version(_catalog(spark, data_dir))
+
+
+def category_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each sentiment label among reviews per category."""
+    first = _first_reviews(spark, data_dir, ["app", "sentiment", "received_at"])
+    return reports.category_sentiment_share(_catalog(spark, data_dir), first)
+
+
+def polarity_outlier_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps whose mean polarity is an outlier within a category."""
+    return reports.polarity_outlier_apps(_catalog(spark, data_dir), _app_totals(spark, data_dir))
+
+
+# ---------------------------------------------------------------- review reports
+
+def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first received copy of every review."""
+    return _first_reviews(spark, data_dir)
+
+
+def app_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app: review counts by sentiment label and mean subjectivity."""
+    first = _first_reviews(spark, data_dir, ["app", "sentiment", "sentiment_subjectivity",
+                                             "received_at"])
+    return rrep.app_sentiment_summary(first)
+
+
+def polarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid polarity counts in twenty bins over [-1, 1]."""
+    return rrep.polarity_histogram(_valid(spark, data_dir))
+
+
+def review_length_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review text length statistics per sentiment label."""
+    first = _first_reviews(spark, data_dir, ["sentiment", "translated_review", "received_at"])
+    return rrep.review_length_by_sentiment(first)
+
+
+def late_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: rows, late rows, undated rows and redeliveries."""
+    return rrep.late_review_report(_reviews(spark, data_dir))
+
+
+def rolling_7day_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and posting day: reviews that day and in the seven days ending that day."""
+    first = _first_reviews(spark, data_dir, ["app", "posted_at", "received_at"])
+    return rrep.rolling_7day_reviews(first)
+
+
+def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-insensitive word frequencies over review texts."""
+    first = _first_reviews(spark, data_dir, ["translated_review", "received_at"])
+    return rrep.review_word_counts(first)
+
+
+def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank percentiles of posting-to-receipt delay."""
+    first = _first_reviews(spark, data_dir, ["sentiment", "posted_at", "received_at"])
+    return rrep.delay_percentiles(first)
+
+
+def approx_distinct_apps_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reviewed apps per posting day."""
+    return rrep.approx_distinct_apps_per_day(_reviews(spark, data_dir))
+
+
+def heavy_hitter_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps with at least one percent of all review rows."""
+    return rrep.heavy_hitter_apps(_reviews(spark, data_dir))
+
+
+def review_sample_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratified sample of first review copies by sentiment label."""
+    return rrep.review_sample_by_sentiment(_first_reviews(spark, data_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate rating quartiles per raw category."""
+    return sketches.approx_rating_quantiles(_listings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- listings over time
+
+def latest_listing_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's most recently scraped listing row."""
+    return hist.latest_listing_per_app(_listings(spark, data_dir))
+
+
+def review_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each app's review count between consecutive scrapes."""
+    return hist.review_count_growth(_listings(spark, data_dir))
+
+
+def apps_in_both_halves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps scraped both before and after 1 May 2018."""
+    return hist.apps_in_both_halves(_listings(spark, data_dir))
+
+
+def apps_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps scraped before 1 May 2018 and never after."""
+    return hist.apps_dropped(_listings(spark, data_dir))
+
+
+def category_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps listed under more than one category."""
+    return hist.category_migration(_listings(spark, data_dir))
+
+
+def listing_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version history of each app's tracked listing attributes."""
+    return hist.listing_history_scd2(_listings(spark, data_dir))
+
+
+def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review app names that no listing carries."""
+    return hist.orphan_reviews(_reviews(spark, data_dir), _listings(spark, data_dir))
+
+
+def apps_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed apps that no review names."""
+    return hist.apps_without_reviews(_listings(spark, data_dir), _reviews(spark, data_dir))
+
+
+def app_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct app names that collide after Unicode, case and space normalization."""
+    return hist.app_name_collisions(_listings(spark, data_dir), _reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the query of the same name returns, over views named
 # after the input tables. The tests compare the Spark jobs with them.
