@@ -213,3 +213,110 @@ def polarity_outlier_apps(catalog: DataFrame, app_totals: DataFrame,
     return (rows.join(stats, "category").where(F.col("_sd") > 0)
             .select("category", "app", "avg_polarity", z.alias("z"))
             .where(F.abs(F.col("z")) > z_limit))
+
+
+# Reference SQL (DuckDB) over ``listings`` and ``user_reviews`` views, used by the tests.
+def _with_catalog(body: str) -> str:
+    from marketlens.operators.catalog import CLEAN_CATALOG_SQL
+    from marketlens.operators.sentiment import VALID_REVIEW_POLARITY_SQL
+    return (f"WITH catalog AS ({CLEAN_CATALOG_SQL}), valid AS ({VALID_REVIEW_POLARITY_SQL}), "
+            "totals AS (SELECT app, count(*) AS n, sum(sentiment_polarity) AS s FROM valid "
+            "GROUP BY app), "
+            "by_cat AS (SELECT unnest(categories) AS category, * FROM catalog), "
+            "gsets AS (SELECT *, list_sort(list_distinct(list_filter(list_transform(flatten("
+            "list_transform(genres, lambda x: string_split(x, ';'))), lambda p: trim(p)), "
+            "lambda p: p <> '')))"
+            " AS gs FROM catalog) " + body)
+
+
+TOP_APPS_BY_CATEGORY_SQL = _with_catalog("""
+SELECT category, CAST(rk AS INT) AS rank, app, reviews, rating FROM (
+  SELECT category, app, reviews, rating,
+         row_number() OVER (PARTITION BY category ORDER BY reviews DESC, app ASC) AS rk
+  FROM by_cat WHERE app IS NOT NULL) WHERE rk <= 10""")
+
+CATEGORY_RATING_ROLLUP_SQL = _with_catalog("""
+SELECT category, content_rating,
+       CAST(CASE grouping(category, content_rating) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT)
+         AS level,
+       count(*) AS apps, avg(CASE WHEN rating > 0 THEN rating END) AS average_rating
+FROM by_cat GROUP BY ROLLUP (category, content_rating)""")
+
+CONTENT_TYPE_CUBE_SQL = _with_catalog("""
+SELECT app_type, content_rating, grouping(app_type) = 1 AS all_types,
+       grouping(content_rating) = 1 AS all_ratings, count(*) AS apps, avg(price) AS average_price
+FROM catalog GROUP BY CUBE (app_type, content_rating)""")
+
+GENRE_EXPLODE_METRICS_SQL = _with_catalog("""
+SELECT genre, count(*) AS apps, avg(CASE WHEN rating > 0 THEN rating END) AS average_rating,
+       CAST(coalesce(sum(t.n), 0) AS BIGINT) AS valid_reviews, sum(t.s) / sum(t.n) AS average_polarity
+FROM (SELECT app, rating, unnest(gs) AS genre FROM gsets) g LEFT JOIN totals t ON g.app = t.app
+GROUP BY genre""")
+
+GENRE_COOCCURRENCE_SQL = _with_catalog("""
+, e AS (SELECT rid, unnest(gs) AS g FROM (SELECT row_number() OVER () AS rid, gs FROM gsets))
+SELECT x.g AS genre_a, y.g AS genre_b, count(*) AS apps
+FROM e x JOIN e y ON x.rid = y.rid AND x.g < y.g GROUP BY x.g, y.g""")
+
+RATING_MEDIAN_BY_CATEGORY_SQL = _with_catalog("""
+SELECT category, count(*) AS apps, quantile_cont(rating, 0.25) AS q1,
+       quantile_cont(rating, 0.5) AS median, quantile_cont(rating, 0.75) AS q3
+FROM by_cat WHERE rating <> 0 GROUP BY category""")
+
+CONTENT_RATING_PIVOT_SQL = _with_catalog("""
+SELECT category,
+  count(*) FILTER (WHERE content_rating = 'Everyone') AS everyone,
+  count(*) FILTER (WHERE content_rating = 'Teen') AS teen,
+  count(*) FILTER (WHERE content_rating = 'Mature 17+') AS mature_17,
+  count(*) FILTER (WHERE content_rating = 'Everyone 10+') AS everyone_10,
+  count(*) FILTER (WHERE content_rating = 'Adults only 18+') AS adults_only_18,
+  count(*) FILTER (WHERE content_rating = 'Unrated') AS unrated,
+  count(*) FILTER (WHERE content_rating IS NULL OR content_rating NOT IN
+    ('Everyone', 'Teen', 'Mature 17+', 'Everyone 10+', 'Adults only 18+', 'Unrated')) AS other_rating
+FROM by_cat GROUP BY category""")
+
+RANK_APPS_IN_CATEGORY_SQL = _with_catalog("""
+SELECT category, app, rating,
+  CAST(dense_rank() OVER (PARTITION BY category ORDER BY rating DESC) AS INT) AS dense_rank,
+  percent_rank() OVER (PARTITION BY category ORDER BY rating DESC) AS percent_rank
+FROM by_cat WHERE app IS NOT NULL AND rating <> 0""")
+
+MONTHLY_UPDATE_ACTIVITY_SQL = _with_catalog("""
+SELECT month, apps, sum(apps) OVER (ORDER BY month) AS cumulative_apps FROM (
+  SELECT CAST(date_trunc('month', last_updated) AS DATE) AS month, count(*) AS apps
+  FROM catalog WHERE last_updated IS NOT NULL GROUP BY 1)""")
+
+WEIGHTED_RATING_BY_CATEGORY_SQL = _with_catalog("""
+SELECT category, count(*) AS apps, CAST(sum(reviews) AS BIGINT) AS total_reviews,
+       sum(rating * reviews) / sum(reviews) AS weighted_rating
+FROM by_cat WHERE rating > 0 AND reviews > 0 GROUP BY category""")
+
+PRICE_STATS_BY_CATEGORY_SQL = _with_catalog("""
+SELECT category, count(*) AS paid_apps, min(price) AS min_price, max(price) AS max_price,
+       avg(price) AS average_price
+FROM by_cat WHERE price > 0 GROUP BY category""")
+
+MIN_ANDROID_VERSION_SQL = _with_catalog("""
+SELECT NULLIF(regexp_extract(android_ver, '^([0-9]+(\\.[0-9]+)*)', 1), '') AS min_version,
+       count(*) AS apps
+FROM catalog GROUP BY 1""")
+
+CATEGORY_SENTIMENT_SHARE_SQL = _with_catalog("""
+, firsts AS (SELECT * FROM user_reviews
+             QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY received_at) = 1),
+lab AS (SELECT c.category, f.sentiment FROM firsts f JOIN by_cat c ON f.app = c.app
+        WHERE f.sentiment IN ('Positive', 'Negative', 'Neutral'))
+SELECT category, count(*) AS labeled_reviews,
+       count(*) FILTER (WHERE sentiment = 'Positive') / count(*) AS positive_share,
+       count(*) FILTER (WHERE sentiment = 'Negative') / count(*) AS negative_share,
+       count(*) FILTER (WHERE sentiment = 'Neutral') / count(*) AS neutral_share
+FROM lab GROUP BY category""")
+
+POLARITY_OUTLIER_APPS_SQL = _with_catalog("""
+, q AS (SELECT app, s / n AS avg_polarity FROM totals WHERE n >= 20 AND app IS NOT NULL),
+r AS (SELECT c.category, c.app, q.avg_polarity FROM by_cat c JOIN q ON c.app = q.app),
+st AS (SELECT category, avg(avg_polarity) AS mu, stddev_pop(avg_polarity) AS sd FROM r
+       GROUP BY category)
+SELECT r.category, r.app, r.avg_polarity, (r.avg_polarity - st.mu) / st.sd AS z
+FROM r JOIN st ON r.category = st.category
+WHERE st.sd > 0 AND abs((r.avg_polarity - st.mu) / st.sd) > 2""")

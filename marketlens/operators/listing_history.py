@@ -130,3 +130,76 @@ def app_name_collisions(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("app")).alias("names"))
     return groups.where(F.size("names") >= 2).select(
         "normalized", "names", F.size("names").cast("int").alias("name_count"))
+
+
+# Reference SQL (DuckDB) over ``listings`` and ``user_reviews`` views, used by the tests.
+LATEST_LISTING_PER_APP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY app ORDER BY scraped_at DESC, reviews DESC NULLS LAST,
+    category NULLS LAST, rating NULLS LAST, size NULLS LAST, installs NULLS LAST,
+    app_type NULLS LAST, price NULLS LAST, content_rating NULLS LAST, genres NULLS LAST,
+    last_updated NULLS LAST, current_ver NULLS LAST, android_ver NULLS LAST) AS rn
+  FROM listings WHERE app IS NOT NULL) WHERE rn = 1
+"""
+
+REVIEW_COUNT_GROWTH_SQL = """
+SELECT app, scraped_at, reviews, previous_reviews, reviews - previous_reviews AS growth FROM (
+  SELECT app, scraped_at, reviews,
+         lag(reviews) OVER (PARTITION BY app ORDER BY scraped_at) AS previous_reviews
+  FROM (SELECT app, scraped_at, max(reviews) AS reviews FROM listings WHERE app IS NOT NULL
+        GROUP BY app, scraped_at))
+"""
+
+APPS_IN_BOTH_HALVES_SQL = """
+SELECT app FROM listings WHERE app IS NOT NULL GROUP BY app
+HAVING bool_or(scraped_at < TIMESTAMPTZ '2018-05-01 00:00:00+00')
+   AND bool_or(scraped_at >= TIMESTAMPTZ '2018-05-01 00:00:00+00')
+"""
+
+APPS_DROPPED_SQL = """
+SELECT app, max(scraped_at) AS last_seen FROM listings WHERE app IS NOT NULL GROUP BY app
+HAVING bool_or(scraped_at < TIMESTAMPTZ '2018-05-01 00:00:00+00')
+   AND NOT bool_or(scraped_at >= TIMESTAMPTZ '2018-05-01 00:00:00+00')
+"""
+
+CATEGORY_MIGRATION_SQL = """
+SELECT app, list_sort(list(DISTINCT category)) AS categories,
+       first(category ORDER BY scraped_at, category) AS first_category
+FROM listings WHERE app IS NOT NULL AND category IS NOT NULL GROUP BY app
+HAVING count(DISTINCT category) >= 2
+"""
+
+LISTING_HISTORY_SCD2_SQL = """
+WITH snaps AS (
+  SELECT * FROM listings WHERE app IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY app, scraped_at ORDER BY category NULLS FIRST,
+    app_type NULLS FIRST, price NULLS FIRST, content_rating NULLS FIRST, genres NULLS FIRST,
+    current_ver NULLS FIRST, android_ver NULLS FIRST) = 1),
+flagged AS (
+  SELECT *, lag(ROW(category, app_type, price, content_rating, genres, current_ver, android_ver))
+              OVER (PARTITION BY app ORDER BY scraped_at) AS prev,
+            row_number() OVER (PARTITION BY app ORDER BY scraped_at) AS pos
+  FROM snaps),
+starts AS (
+  SELECT * FROM flagged
+  WHERE pos = 1 OR prev IS DISTINCT FROM
+        ROW(category, app_type, price, content_rating, genres, current_ver, android_ver))
+SELECT app, scraped_at AS valid_from,
+       lead(scraped_at) OVER (PARTITION BY app ORDER BY scraped_at) AS valid_to,
+       lead(scraped_at) OVER (PARTITION BY app ORDER BY scraped_at) IS NULL AS is_current,
+       category, app_type, price, content_rating, genres, current_ver, android_ver
+FROM starts
+"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT app, count(*) AS review_rows, count(DISTINCT review_id) AS distinct_reviews
+FROM user_reviews r WHERE app IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.app = r.app)
+GROUP BY app
+"""
+
+APPS_WITHOUT_REVIEWS_SQL = """
+SELECT app, count(*) AS listing_rows FROM listings l WHERE app IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM user_reviews r WHERE r.app = l.app)
+GROUP BY app
+"""

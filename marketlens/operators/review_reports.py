@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsing import is_real_number, parse_numeric
+from marketlens.functions.parsing import SQL_PARSE_NUMERIC, is_real_number, parse_numeric, sql
 from marketlens.functions.time import seconds_between, utc_day
+from marketlens.operators.sentiment import VALID_REVIEW_POLARITY_SQL
 
 LABELS = ("Positive", "Negative", "Neutral")
 # Sampling fractions per sentiment label for the stratified review sample.
@@ -179,3 +180,86 @@ def delay_percentiles(first: DataFrame, fractions=(0.5, 0.9, 0.99),
                  .when(F.col("_g") == "N", F.lit(None).cast("string"))
                  .otherwise(F.expr("substring(_g, 2)")))
     return out.select(sentiment.alias("sentiment"), "reviews", *names[:len(fractions)])
+
+
+# Reference SQL (DuckDB) over a ``user_reviews`` view, used by the tests.
+FIRST_COPIES_SQL = (
+    "SELECT * FROM user_reviews "
+    "QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY received_at) = 1"
+)
+
+APP_SENTIMENT_SUMMARY_SQL = f"""
+SELECT app, count(*) AS reviews,
+  count(*) FILTER (WHERE sentiment = 'Positive') AS positive,
+  count(*) FILTER (WHERE sentiment = 'Negative') AS negative,
+  count(*) FILTER (WHERE sentiment = 'Neutral') AS neutral,
+  count(*) FILTER (WHERE sentiment IS NULL OR sentiment NOT IN ('Positive', 'Negative', 'Neutral'))
+    AS unlabeled,
+  avg(subj) FILTER (WHERE subj IS NOT NULL AND NOT isnan(subj)) AS average_subjectivity
+FROM (SELECT *, {{subj}} AS subj FROM ({FIRST_COPIES_SQL})) WHERE app IS NOT NULL GROUP BY app
+""".replace("{subj}", sql(SQL_PARSE_NUMERIC, "sentiment_subjectivity"))
+
+POLARITY_HISTOGRAM_SQL = """
+WITH valid AS ({valid}),
+bins AS (SELECT CAST(k AS INT) AS bin, (k - 10) / 10.0 AS bin_low, (k - 9) / 10.0 AS bin_high
+         FROM range(20) t(k))
+SELECT b.bin, b.bin_low, b.bin_high, count(v.sentiment_polarity) AS reviews
+FROM bins b LEFT JOIN valid v
+  ON (v.sentiment_polarity >= b.bin_low AND v.sentiment_polarity < b.bin_high)
+  OR (v.sentiment_polarity = 1.0 AND b.bin = 19)
+GROUP BY b.bin, b.bin_low, b.bin_high
+""".replace("{valid}", VALID_REVIEW_POLARITY_SQL)
+
+REVIEW_LENGTH_BY_SENTIMENT_SQL = f"""
+SELECT sentiment, count(*) AS reviews, avg(length(translated_review)) AS average_chars,
+       CAST(max(length(translated_review)) AS INT) AS max_chars,
+       avg(len(regexp_extract_all(translated_review, '[^\\s\\x0b]+'))) AS average_words
+FROM ({FIRST_COPIES_SQL})
+WHERE sentiment IN ('Positive', 'Negative', 'Neutral') AND translated_review IS NOT NULL
+  AND translated_review <> 'nan'
+GROUP BY sentiment
+"""
+
+LATE_REVIEW_REPORT_SQL = """
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(posted_at) > 172800000000) AS late_rows,
+  count(*) FILTER (WHERE posted_at IS NULL) AS undated_rows,
+  count(*) FILTER (WHERE received_at > first_at) AS redelivered_rows
+FROM (SELECT *, min(received_at) OVER (PARTITION BY review_id) AS first_at FROM user_reviews)
+GROUP BY 1
+"""
+
+ROLLING_7DAY_REVIEWS_SQL = f"""
+SELECT app, day, day_reviews,
+  sum(day_reviews) OVER (PARTITION BY app ORDER BY dn RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+    AS reviews_7d
+FROM (SELECT app, CAST(posted_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             date_diff('day', DATE '1970-01-01', CAST(posted_at AT TIME ZONE 'UTC' AS DATE)) AS dn,
+             count(*) AS day_reviews
+      FROM ({FIRST_COPIES_SQL}) WHERE app IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+REVIEW_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS occurrences, count(DISTINCT review_id) AS reviews FROM (
+  SELECT review_id, lower(unnest(regexp_extract_all(translated_review, '\\p{{L}}+'))) AS word
+  FROM ({FIRST_COPIES_SQL}) WHERE translated_review IS NOT NULL AND translated_review <> 'nan')
+GROUP BY word
+"""
+
+ARRIVAL_DELAY_PERCENTILES_SQL = f"""
+WITH d AS (SELECT sentiment, (epoch_us(received_at) - epoch_us(posted_at)) / 1000000.0 AS delay
+           FROM ({FIRST_COPIES_SQL}) WHERE posted_at IS NOT NULL),
+g AS (SELECT sentiment AS grp, delay FROM d UNION ALL SELECT 'ALL', delay FROM d),
+r AS (SELECT grp, delay, row_number() OVER (PARTITION BY grp ORDER BY delay) AS pos,
+             count(*) OVER (PARTITION BY grp) AS n FROM g)
+SELECT grp AS sentiment, max(n) AS reviews,
+  max(delay) FILTER (WHERE pos = CAST(ceil(0.5 * n) AS BIGINT)) AS p50,
+  max(delay) FILTER (WHERE pos = CAST(ceil(0.9 * n) AS BIGINT)) AS p90,
+  max(delay) FILTER (WHERE pos = CAST(ceil(0.99 * n) AS BIGINT)) AS p99
+FROM r GROUP BY grp
+"""
+
+HEAVY_HITTER_APPS_SQL = """
+SELECT app, count(*) AS approx_rows FROM user_reviews WHERE app IS NOT NULL GROUP BY app
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM user_reviews WHERE app IS NOT NULL)
+"""
