@@ -8,16 +8,22 @@ shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens import session
 from marketlens.functions import parsing
 from marketlens.operators import catalog as cat
 from marketlens.operators import catalog_reports as reports
 from marketlens.operators import listing_history as hist
 from marketlens.operators import ordered
 from marketlens.operators import review_reports as rrep
-from marketlens.operators import sketches
+from marketlens.operators import quality, sketches
+from marketlens.plans import ingest, publish
+from marketlens.sources import exports, sinks
 from marketlens.operators import relational as rel
 from marketlens.operators import sentiment as sen
 from marketlens.sources import tables
@@ -377,6 +383,104 @@ def app_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.app_name_collisions(_listings(spark, data_dir), _reviews(spark, data_dir))
 
 
+
+# ---------------------------------------------------------------- exports, sinks and publishing
+
+def _state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable per-input folder for a restartable job under the shared checkpoint folder."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return f"{session.job_folder(spark, job)}/{digest}"
+
+
+def scan_apps_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing export lines parsed against the 13-column listing schema."""
+    return exports.scan_listing_exports(tables.export_lines(spark, data_dir))
+
+
+def scan_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review export lines parsed into five text columns."""
+    return exports.scan_review_exports(tables.export_lines(spark, data_dir))
+
+
+def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed export lines with their reason, written to a quarantine table."""
+    path = session.run_folder(spark, "quarantine_bad_csv_lines") + "/quarantine"
+    sinks.write_parquet(exports.quarantine_bad_lines(tables.export_lines(spark, data_dir)),
+                        path, codec="snappy")
+    return sinks.read_parquet(spark, path)
+
+
+def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing row with its faults; valid and faulty rows go to separate tables."""
+    root = session.run_folder(spark, "validate_listings")
+    checked = quality.listing_faults(_listings(spark, data_dir))
+    sinks.write_parquet(checked.where(F.col("is_valid")), f"{root}/valid", codec="snappy")
+    sinks.write_parquet(checked.where(~F.col("is_valid")), f"{root}/quarantine", codec="snappy")
+    return sinks.read_parquet(spark, f"{root}/valid").unionByName(
+        sinks.read_parquet(spark, f"{root}/quarantine"))
+
+
+def sink_csv_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best apps written as headed text with delimiter '§' and read back."""
+    path = session.run_folder(spark, "sink_csv_delimited") + "/best_apps"
+    df = best_apps(spark, data_dir)
+    sinks.write_delimited(df, path, "§")
+    return sinks.read_delimited(spark, path, df.schema, "§")
+
+
+def sink_csv_comma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid review polarities written as comma-separated text and read back."""
+    path = session.run_folder(spark, "sink_csv_comma") + "/valid_reviews"
+    df = _valid(spark, data_dir)
+    sinks.write_delimited(df, path, ",")
+    return sinks.read_delimited(spark, path, df.schema, ",")
+
+
+def sink_parquet_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched catalog written as gzip Parquet and read back."""
+    path = session.run_folder(spark, "sink_parquet_compressed") + "/store_cleaned"
+    sinks.write_parquet(catalog_with_sentiment(spark, data_dir), path, codec="gzip")
+    return sinks.read_parquet(spark, path)
+
+
+def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings (gzip Parquet) and reviews (CSV) published as named archives."""
+    root = _state_folder(spark, "publish_datasets", data_dir)
+    datasets = [
+        sinks.Dataset("listings_archive", _listings(spark, data_dir), "parquet",
+                      {"compression": "gzip"}),
+        sinks.Dataset("reviews_archive", _reviews(spark, data_dir), "csv", {"sep": ","}),
+    ]
+    sinks.publish(datasets, root)
+    return sinks.row_counts(spark, datasets, root)
+
+
+def marketplace_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch job: best apps, enriched catalog and genre metrics, published."""
+    root = _state_folder(spark, "marketplace_publish", data_dir)
+    return publish.marketplace_publish(spark, _listings(spark, data_dir),
+                                       _reviews(spark, data_dir), f"{root}/output",
+                                       f"{root}/work")
+
+
+def write_partitioned_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched catalog written as Parquet partitioned by first category, counted back."""
+    path = session.run_folder(spark, "write_partitioned_catalog") + "/catalog"
+    enriched = catalog_with_sentiment(spark, data_dir)
+    first = F.coalesce(F.get(F.col("categories"), 0), F.lit("none"))
+    sinks.write_parquet(enriched.withColumn("category", first), path, codec="gzip",
+                        partition_by=["category"])
+    schema = enriched.schema.add("category", "string")
+    return (sinks.read_parquet(spark, path, schema).groupBy("category")
+            .agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files ingested into typed tables and a quarantine, one summary row per file."""
+    return ingest.ingest_export_files(spark, tables.export_lines(spark, data_dir),
+                                      _state_folder(spark, "ingest_export_files", data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the query of the same name returns, over views named
 # after the input tables. The tests compare the Spark jobs with them.
