@@ -22,7 +22,7 @@ from marketlens.operators import listing_history as hist
 from marketlens.operators import ordered
 from marketlens.operators import review_reports as rrep
 from marketlens.operators import quality, sketches
-from marketlens.plans import ingest, publish
+from marketlens.plans import incremental, ingest, publish
 from marketlens.sources import exports, sinks
 from marketlens.operators import relational as rel
 from marketlens.operators import sentiment as sen
@@ -481,6 +481,14 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _state_folder(spark, "ingest_export_files", data_dir))
 
 
+
+def incremental_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned catalog maintained one scrape day at a time, resumable."""
+    return incremental.incremental_catalog_merge(
+        spark, _listings(spark, data_dir), _state_folder(spark, "incremental_catalog_merge",
+                                                         data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the query of the same name returns, over views named
 # after the input tables. The tests compare the Spark jobs with them.

@@ -71,20 +71,46 @@ def collapse_snapshots(merged: DataFrame) -> DataFrame:
         F.max("reviews").alias("reviews"), F.max("last_updated").alias("last_updated"))
 
 
+# Preference order that picks an app's catalog row: (column, direction); nulls always last.
+DEDUPE_ORDER = [
+    ("reviews", "desc"), ("last_updated", "desc"), ("rating", "desc"),
+    ("size", "asc"), ("installs", "asc"), ("app_type", "asc"), ("price", "asc"),
+    ("content_rating", "asc"), ("current_ver", "asc"), ("android_ver", "asc"),
+    ("categories", "asc"), ("genres", "asc"),
+]
+_DATE_COLUMNS = {"last_updated"}
+
+
+def dedupe_preference() -> list:
+    """``DEDUPE_ORDER`` as fields of a struct whose minimum is the preferred row."""
+    fields = []
+    for c, direction in DEDUPE_ORDER:
+        if direction == "desc":
+            fields += descending_nulls_last(c, kind="date" if c in _DATE_COLUMNS else "number")
+        else:
+            fields += ascending_nulls_last(c)
+    return fields
+
+
+def dedupe_preference_sql() -> str:
+    """``DEDUPE_ORDER`` as the same struct fields, in Spark SQL."""
+    parts = []
+    for c, direction in DEDUPE_ORDER:
+        if direction == "desc":
+            value = f"-unix_date({c})" if c in _DATE_COLUMNS else f"-{c}"
+        else:
+            value = c
+        parts += [f"{c} IS NULL", value]
+    return ", ".join(parts)
+
+
 def dedupe_by_key(collapsed: DataFrame) -> DataFrame:
     """One row per app (null is one app), preferring the most reviews, then the latest update,
     the highest rating, then the smallest size text, installs, type, price, content rating,
     versions, categories and genres; nulls last everywhere. Expects euro prices."""
-    preference = (
-        descending_nulls_last("reviews")
-        + descending_nulls_last("last_updated", kind="date")
-        + descending_nulls_last("rating")
-        + [p for c in ["size", "installs", "app_type", "price", "content_rating",
-                       "current_ver", "android_ver", "categories", "genres"]
-           for p in ascending_nulls_last(c)]
-    )
     payload = [c for c in CATALOG_COLUMNS if c != "app"]
-    return keep_first_by(collapsed, ["app"], preference, payload).select(*CATALOG_COLUMNS)
+    return keep_first_by(collapsed, ["app"], dedupe_preference(), payload).select(
+        *CATALOG_COLUMNS)
 
 
 def finalize_sizes(deduped: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        if v == 0:
+        if abs(v) < 1e-12:
             return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
