@@ -21,7 +21,7 @@ from marketlens.operators import catalog_reports as reports
 from marketlens.operators import listing_history as hist
 from marketlens.operators import ordered
 from marketlens.operators import review_reports as rrep
-from marketlens.operators import quality, sketches
+from marketlens.operators import graph, learning, quality, similarity, sketches
 from marketlens.plans import incremental, ingest, publish
 from marketlens.sources import exports, sinks
 from marketlens.operators import relational as rel
@@ -489,6 +489,42 @@ def incremental_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                                                          data_dir))
 
 
+
+# ---------------------------------------------------------------- learned models
+
+def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment label predicted from review text for held-out reviews."""
+    first = _first_reviews(spark, data_dir, [learning.TEXT, "sentiment", "received_at"])
+    return learning.sentiment_classifier(
+        first, session.run_folder(spark, "sentiment_classifier") + "/model")
+
+
+def polarity_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity predicted from review text for held-out reviews."""
+    first = _first_reviews(spark, data_dir, [learning.TEXT, "sentiment_polarity",
+                                             "received_at"])
+    return learning.polarity_regressor(
+        first, session.run_folder(spark, "polarity_regressor") + "/model")
+
+
+def app_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog apps grouped into k-means clusters of similar profile."""
+    return learning.app_clusters(catalog_with_sentiment(spark, data_dir),
+                                 session.run_folder(spark, "app_clusters_kmeans") + "/model")
+
+
+
+def genre_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of single genres linked by apps listing them together."""
+    return graph.genre_components(_catalog(spark, data_dir))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct reviews whose word sets are nearly the same."""
+    first = _first_reviews(spark, data_dir, [similarity.TEXT, "received_at"])
+    return similarity.near_duplicate_reviews(first)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states in SQL what the query of the same name returns, over views named
 # after the input tables. The tests compare the Spark jobs with them.
