@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.catalog_reports import single_genres
+from marketlens.session import ensure_checkpoint_dir
 
 
 def genre_edges(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,6 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 def genre_components(catalog: DataFrame) -> DataFrame:
     """Per single genre: its component (smallest genre reachable) and the component's size."""
     nodes, edges = genre_edges(catalog)
+    ensure_checkpoint_dir(catalog.sparkSession)
     comps = connected_components(nodes.checkpoint(), edges.checkpoint())
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(
