@@ -368,6 +368,11 @@ def listing_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.listing_history_scd2(_listings(spark, data_dir))
 
 
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of an app's euro price between consecutive scrapes."""
+    return hist.price_change_history(_listings(spark, data_dir))
+
+
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review app names that no listing carries."""
     return hist.orphan_reviews(_reviews(spark, data_dir), _listings(spark, data_dir))

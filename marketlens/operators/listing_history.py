@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.parsing import convert_price
 from marketlens.functions.text import normalize_name
 from marketlens.functions.time import utc_instant
 from marketlens.operators.ordered import previous_in_time
@@ -44,6 +45,24 @@ def review_count_growth(listings: DataFrame) -> DataFrame:
                             (F.col("reviews") - F.col("previous_reviews")).alias("growth"))
 
 
+def price_change_history(listings: DataFrame) -> DataFrame:
+    """Each change of an app's euro price from one scrape to the next.
+
+    Per (app, scrape time) the price is the highest euro price among that scrape's rows (null
+    when none parses); a change is a scrape whose price differs from the previous scrape's,
+    nulls compared as values. The first scrape of an app is not a change.
+    """
+    snaps = named(listings).groupBy("app", "scraped_at").agg(
+        F.max(convert_price("price")).alias("new_price"))
+    with_prev = previous_in_time(snaps, ["app"], "scraped_at", ["scraped_at", "new_price"],
+                                 prefix="_p_")
+    changed = F.col("_p_scraped_at").isNotNull() & ~F.col("new_price").eqNullSafe(
+        F.col("_p_new_price"))
+    return with_prev.where(changed).select(
+        "app", "scraped_at", F.col("_p_scraped_at").alias("previous_scraped_at"),
+        F.col("_p_new_price").alias("old_price"), "new_price")
+
+
 def _period_flags(listings: DataFrame, cutoff) -> DataFrame:
     ts = F.col("scraped_at")
     return named(listings).groupBy("app").agg(
@@ -203,3 +222,19 @@ SELECT app, count(*) AS listing_rows FROM listings l WHERE app IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM user_reviews r WHERE r.app = l.app)
 GROUP BY app
 """
+
+
+def _price_change_history_sql() -> str:
+    from marketlens.functions.parsing import SQL_CONVERT_PRICE, sql
+    return f"""
+SELECT app, scraped_at, prev_at AS previous_scraped_at, prev_price AS old_price, new_price FROM (
+  SELECT app, scraped_at, new_price,
+         lag(scraped_at) OVER (PARTITION BY app ORDER BY scraped_at) AS prev_at,
+         lag(new_price) OVER (PARTITION BY app ORDER BY scraped_at) AS prev_price
+  FROM (SELECT app, scraped_at, max({sql(SQL_CONVERT_PRICE, "price")}) AS new_price
+        FROM listings WHERE app IS NOT NULL GROUP BY app, scraped_at))
+WHERE prev_at IS NOT NULL AND new_price IS DISTINCT FROM prev_price
+"""
+
+
+PRICE_CHANGE_HISTORY_SQL = _price_change_history_sql()

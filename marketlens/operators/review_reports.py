@@ -79,15 +79,22 @@ def review_length_by_sentiment(first: DataFrame) -> DataFrame:
 
 def late_review_report(reviews: DataFrame) -> DataFrame:
     """Per UTC arrival day: rows, late rows (> 48 h after posting), undated rows and
-    redelivered rows (an earlier copy of the same review_id exists)."""
-    firsts = reviews.groupBy("review_id").agg(F.min("received_at").alias("_first"))
-    rows = reviews.select("review_id", "posted_at", "received_at").join(firsts, "review_id")
+    redelivered rows (an earlier copy of the same review_id exists).
+
+    A review's copies never share a receipt time, so the redelivered rows of a day are its
+    rows minus the first copies that arrived that day. Both are per-day counts from partial
+    aggregates, so no row is joined back to its review's first receipt.
+    """
     late = seconds_between("posted_at", "received_at") > LATE_AFTER_SECONDS
-    return rows.groupBy(utc_day("received_at").alias("day")).agg(
+    per_day = reviews.groupBy(utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late, 1)).alias("late_rows"),
-        F.count(F.when(F.col("posted_at").isNull(), 1)).alias("undated_rows"),
-        F.count(F.when(F.col("received_at") > F.col("_first"), 1)).alias("redelivered_rows"))
+        F.count(F.when(F.col("posted_at").isNull(), 1)).alias("undated_rows"))
+    firsts = (reviews.groupBy("review_id").agg(F.min("received_at").alias("_first"))
+              .groupBy(utc_day("_first").alias("day")).agg(F.count(F.lit(1)).alias("_firsts")))
+    return per_day.join(firsts, "day", "left").select(
+        "day", "rows", "late_rows", "undated_rows",
+        (F.col("rows") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("redelivered_rows"))
 
 
 def rolling_7day_reviews(first: DataFrame, days: int = 7) -> DataFrame:

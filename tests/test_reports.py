@@ -38,6 +38,7 @@ CASES = {
     "apps_dropped": lh.APPS_DROPPED_SQL,
     "category_migration": lh.CATEGORY_MIGRATION_SQL,
     "listing_history_scd2": lh.LISTING_HISTORY_SCD2_SQL,
+    "price_change_history": lh.PRICE_CHANGE_HISTORY_SQL,
     "orphan_reviews": lh.ORPHAN_REVIEWS_SQL,
     "apps_without_reviews": lh.APPS_WITHOUT_REVIEWS_SQL,
 }
