@@ -78,15 +78,20 @@ def _bytes(spark: SparkSession, paths: list[str]) -> int:
     return total
 
 
-def stage_listings(spark: SparkSession, listings: DataFrame, state_dir: str) -> None:
-    """Write the listings once, parsed and partitioned by UTC scrape day."""
-    if committed_days(spark, f"{state_dir}/staged", each_committed=False):
-        return
-    staged = (cat.with_parsed_dates(listings)
-              .withColumn("size_mb", size_in_mb("size"))
-              .withColumn("price_eur", convert_price("price"))
-              .withColumn("day", utc_day("scraped_at")).drop("scraped_at"))
-    staged.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/staged")
+def _staged(listings: DataFrame) -> DataFrame:
+    return (cat.with_parsed_dates(listings)
+            .withColumn("size_mb", size_in_mb("size"))
+            .withColumn("price_eur", convert_price("price"))
+            .withColumn("day", utc_day("scraped_at")).drop("scraped_at"))
+
+
+def stage_listings(spark: SparkSession, listings: DataFrame, state_dir: str) -> T.StructType:
+    """Write the listings once, parsed and partitioned by UTC scrape day; return the schema
+    of one day's rows."""
+    staged = _staged(listings)
+    if not committed_days(spark, f"{state_dir}/staged", each_committed=False):
+        staged.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/staged")
+    return T.StructType([f for f in staged.schema.fields if f.name != "day"])
 
 
 def _state_schema(staged: T.StructType) -> T.StructType:
@@ -105,17 +110,21 @@ def _state_schema(staged: T.StructType) -> T.StructType:
                          T.StructField("day", T.DateType())])
 
 
-def _state_paths(spark: SparkSession, state_dir: str) -> list[str]:
+def _state_paths(state_dir: str, base: dt.date | None, deltas: list[dt.date]) -> list[str]:
+    return ([f"{state_dir}/snapshot/day={base.isoformat()}"] if base else []) + [
+        f"{state_dir}/state/day={d.isoformat()}" for d in deltas if base is None or d > base]
+
+
+def _progress(spark: SparkSession, state_dir: str) -> tuple[dt.date | None, list[dt.date]]:
+    """(newest committed snapshot, committed deltas after it), read from the file system."""
     snaps = committed_days(spark, f"{state_dir}/snapshot")
     base = snaps[-1] if snaps else None
     deltas = [d for d in committed_days(spark, f"{state_dir}/state") if base is None or d > base]
-    return ([f"{state_dir}/snapshot/day={base.isoformat()}"] if base else []) + [
-        f"{state_dir}/state/day={d.isoformat()}" for d in deltas]
+    return base, deltas
 
 
 def _state_log(spark: SparkSession, state_dir: str, schema: T.StructType,
-               paths: list[str] | None = None) -> DataFrame | None:
-    paths = _state_paths(spark, state_dir) if paths is None else paths
+               paths: list[str]) -> DataFrame | None:
     if not paths:
         return None
     snap = [p for p in paths if "/snapshot/" in p]
@@ -137,10 +146,11 @@ SELECT app, newest.s.groups AS groups, newest.s.catalog AS catalog FROM (
 """
 
 
-def _batch_sql(single_partition: bool = False) -> str:
-    """The batch statement. For single-partition batches, joins are hinted to sort-merge:
-    both sides are already in one partition, so that join needs no exchange, where a
-    broadcast would start a separate job for each joined table."""
+def _batch_sql() -> str:
+    """The batch statement. Prior state is matched to the day's apps and the new catalog rows
+    to the new groups by grouping unions on ``app`` rather than by joins: grouping treats a
+    null app as one app, and when the inputs sit in a single partition the whole statement
+    runs without any exchange."""
     keys = ", ".join(_GROUP_KEYS)
     fields = ", ".join(_GROUP_FIELDS)
     collapse_keys = ", ".join(_COLLAPSE_KEYS)
@@ -154,26 +164,25 @@ def _batch_sql(single_partition: bool = False) -> str:
         "CASE WHEN rating IS NULL OR isnan(rating) THEN 0D ELSE rating END AS rating"
         if c == "rating" else "coalesce(reviews, 0L) AS reviews" if c == "reviews" else c
         for c in _GROUP_FIELDS)
-    hint = "/*+ MERGE(t) */ " if single_partition else ""
-    join_hint = "/*+ MERGE(c) */ " if single_partition else ""
     return f"""
 WITH new_groups AS (
   SELECT app, {keys}, array_sort(collect_set(category)) AS categories,
          array_sort(collect_set(genres)) AS genres
   FROM day_rows GROUP BY app, {keys}),
-touched AS (SELECT DISTINCT app FROM new_groups),
-old_groups AS (
-  SELECT app, g.* FROM (
-    SELECT {hint}p.app, explode(p.groups) AS g
-    FROM prior_state p LEFT SEMI JOIN touched t ON p.app <=> t.app)),
+tagged AS (
+  SELECT app, true AS is_new, array(struct({fields})) AS groups FROM new_groups
+  UNION ALL
+  SELECT app, false AS is_new, groups FROM prior_state),
+touched AS (
+  SELECT app, flatten(collect_list(groups)) AS groups FROM tagged
+  GROUP BY app HAVING max(is_new)),
 all_groups AS (
   SELECT app, {keys},
          array_sort(array_distinct(flatten(collect_list(categories)))) AS categories,
          array_sort(array_distinct(flatten(collect_list(genres)))) AS genres
-  FROM (SELECT app, {fields} FROM new_groups UNION ALL SELECT app, {fields} FROM old_groups)
+  FROM (SELECT app, g.* FROM (SELECT app, explode(groups) AS g FROM touched))
   GROUP BY app, {keys}),
-filled AS (
-  SELECT app, {filled_cols} FROM all_groups),
+filled AS (SELECT app, {filled_cols} FROM all_groups),
 collapsed AS (
   SELECT {collapsed_cols}, max(reviews) AS reviews, max(last_updated) AS last_updated
   FROM filled GROUP BY app, {collapse_keys}),
@@ -186,7 +195,11 @@ catalog AS (
                    THEN struct({catalog_fields}) END AS catalog
   FROM best),
 state AS (SELECT app, collect_list(struct({fields})) AS groups FROM all_groups GROUP BY app)
-SELECT {join_hint}s.app, s.groups, c.catalog FROM state s LEFT JOIN catalog c ON s.app <=> c.app
+SELECT app, max(groups) AS groups, max(catalog) AS catalog FROM (
+  SELECT app, groups, CAST(NULL AS {{catalog_type}}) AS catalog FROM state
+  UNION ALL
+  SELECT app, CAST(NULL AS {{groups_type}}) AS groups, catalog FROM catalog)
+GROUP BY app
 """
 
 
@@ -198,40 +211,43 @@ def incremental_catalog_merge(spark: SparkSession, listings: DataFrame, state_di
     ``stop_after`` ends the run after that many batches (to exercise restarts).
     """
     state_dir = state_dir.rstrip("/")
-    stage_listings(spark, listings, state_dir)
-    staged_schema = spark.read.parquet(f"{state_dir}/staged").schema
-    schema = _state_schema(staged_schema)
-    day_schema = T.StructType([f for f in staged_schema.fields if f.name != "day"])
-    done = committed_days(spark, f"{state_dir}/state")
+    day_schema = stage_listings(spark, listings, state_dir)
+    schema = _state_schema(day_schema)
+    sql = _batch_sql().replace("{catalog_type}", schema["catalog"].dataType.simpleString()) \
+        .replace("{groups_type}", schema["groups"].dataType.simpleString())
+    # Small inputs run each batch in one partition (no shuffles); the state never holds more
+    # than the staged rows' groups, so the staged size bounds it.
+    small = _bytes(spark, [f"{state_dir}/staged"]) < SMALL_BATCH_BYTES
+    base, deltas = _progress(spark, state_dir)
+    last = max([d for d in [base, *deltas] if d is not None], default=None)
     todo = [d for d in committed_days(spark, f"{state_dir}/staged", each_committed=False)
-            if not done or d > done[-1]]
+            if last is None or d > last]
     for i, day in enumerate(todo):
         if stop_after is not None and i >= stop_after:
             break
-        day_path = f"{state_dir}/staged/day={day.isoformat()}"
-        paths = _state_paths(spark, state_dir)
-        small = _bytes(spark, [day_path, *paths]) < SMALL_BATCH_BYTES
-        rows = spark.read.schema(day_schema).parquet(day_path)
+        rows = spark.read.schema(day_schema).parquet(f"{state_dir}/staged/day={day.isoformat()}")
         (rows.coalesce(1) if small else rows).createOrReplaceTempView("day_rows")
-        log = _state_log(spark, state_dir, schema, paths)
+        log = _state_log(spark, state_dir, schema, _state_paths(state_dir, base, deltas))
         if log is None:
-            spark.createDataFrame([], schema).drop("day").coalesce(1).createOrReplaceTempView(
-                "prior_state")
+            spark.createDataFrame([], schema).drop("day").createOrReplaceTempView("prior_state")
         else:
             (log.coalesce(1) if small else log).createOrReplaceTempView("state_log")
             spark.sql(_NEWEST_STATE_SQL).createOrReplaceTempView("prior_state")
-        spark.sql(_batch_sql(small)).write.mode("overwrite").parquet(f"{state_dir}/state/day={day.isoformat()}")
-        if (len(done) + i + 1) % compact_every == 0:
-            _state_log(spark, state_dir, schema).createOrReplaceTempView("state_log")
+        spark.sql(sql).write.mode("overwrite").parquet(f"{state_dir}/state/day={day.isoformat()}")
+        deltas.append(day)
+        if len(deltas) >= compact_every:
+            _state_log(spark, state_dir, schema, _state_paths(state_dir, base, deltas)) \
+                .createOrReplaceTempView("state_log")
             spark.sql(_NEWEST_STATE_SQL).write.mode("overwrite").parquet(
                 f"{state_dir}/snapshot/day={day.isoformat()}")
-    return stored_catalog(spark, state_dir)
+            base, deltas = day, []
+    return stored_catalog(spark, state_dir, _state_schema(day_schema))
 
 
-def stored_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
+def stored_catalog(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
     """The stored catalog: the catalog rows of the newest state of every qualifying app."""
-    staged_schema = spark.read.parquet(f"{state_dir}/staged").schema
-    log = _state_log(spark, state_dir, _state_schema(staged_schema))
+    base, deltas = _progress(spark, state_dir)
+    log = _state_log(spark, state_dir, schema, _state_paths(state_dir, base, deltas))
     if log is None:
         raise RuntimeError(f"no committed catalog state under {state_dir}")
     log.createOrReplaceTempView("state_log")
