@@ -33,63 +33,98 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def plain_decimal_as_float(text) -> Column:
+def quote_name(name: str) -> str:
+    """A column name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _fill(template: str, x: str) -> str:
+    return template.replace("{x}", x)
+
+
+# Spark SQL spellings of the parsers. ``{x}`` stands for any SQL expression; the functions
+# below fill it with a column name. Building each parser as one SQL expression keeps plan
+# construction to a single call instead of a tree of Column calls.
+_PLAIN_FLOAT_SQL = (
+    "CASE WHEN regexp_extract({x}, r'" + _PLAIN_DECIMAL + "', 1) != '' "
+    "THEN CAST(try_cast(regexp_extract({x}, r'" + _PLAIN_DECIMAL + "', 1) AS FLOAT) AS DOUBLE) END"
+)
+_MONTHS_SQL = "array(" + ", ".join(f"'{m}'" for m in MONTH_NAMES) + ")"
+LONG_DATE_SQL = (
+    "CASE WHEN regexp_extract({x}, r'" + _LONG_DATE + "', 1) != '' THEN try_to_date(concat_ws('-', "
+    "regexp_extract({x}, r'" + _LONG_DATE + "', 3), CAST(array_position(" + _MONTHS_SQL
+    + ", lower(regexp_extract({x}, r'" + _LONG_DATE + "', 1))) AS STRING), "
+    "regexp_extract({x}, r'" + _LONG_DATE + "', 2)), 'yyyy-M-d') END"
+)
+NUMERIC_SQL = (
+    "CASE WHEN regexp_extract({x}, r'" + _DECIMAL_WITH_EXPONENT + "', 1) != '' "
+    "THEN try_cast(regexp_extract({x}, r'" + _DECIMAL_WITH_EXPONENT + "', 1) AS DOUBLE) "
+    "WHEN lower(trim({x})) = 'nan' THEN CAST('NaN' AS DOUBLE) END"
+)
+_INSTALL_DIGITS = "regexp_replace(replace({x}, ',', ''), r'\\+\\z', '')"
+INSTALLS_SQL = (
+    "CASE WHEN " + _INSTALL_DIGITS + " rlike r'^[0-9]+\\z' "
+    "THEN try_cast(" + _INSTALL_DIGITS + " AS BIGINT) END"
+)
+LEADING_VERSION_SQL = "nullif(regexp_extract({x}, r'^([0-9]+(?:\\.[0-9]+)*)', 1), '')"
+
+
+def price_sql(rate: float = EUR_PER_USD) -> str:
+    return "(" + _fill(_PLAIN_FLOAT_SQL, "translate({x}, '$', '')") + f" * {float(rate)!r}D)"
+
+
+def size_sql(kb_per_mb: float = KB_PER_MB) -> str:
+    return ("CASE WHEN endswith({x}, 'M') THEN " + _fill(_PLAIN_FLOAT_SQL, "replace({x}, 'M', '')")
+            + " WHEN endswith({x}, 'k') THEN " + _fill(_PLAIN_FLOAT_SQL, "replace({x}, 'k', '')")
+            + f" / {float(kb_per_mb)!r}D END")
+
+
+def _expr(template: str, name: str) -> Column:
+    if not isinstance(name, str):
+        raise TypeError("parsers take a column name")
+    return F.expr(_fill(template, quote_name(name)))
+
+
+def plain_decimal_as_float(name: str) -> Column:
     """Text holding a plain decimal number, rounded to single precision and widened to double.
 
     Anything else gives null. The round trip through float mirrors how the marketplace job
     has always parsed prices and sizes, so ``4.99`` becomes 4.989999771118164.
     """
-    text = _as_col(text)
-    digits = F.regexp_extract(text, _PLAIN_DECIMAL, 1)
-    return F.when(digits != "", digits.try_cast("float").cast("double"))
+    return _expr(_PLAIN_FLOAT_SQL, name)
 
 
-def convert_price(price, rate: float = EUR_PER_USD) -> Column:
+def convert_price(name: str, rate: float = EUR_PER_USD) -> Column:
     """Dollar price text to euros: drop every ``$``, parse as float, widen, multiply by ``rate``."""
-    return plain_decimal_as_float(F.translate(_as_col(price), "$", "")) * F.lit(rate)
+    return _expr(price_sql(rate), name)
 
 
-def size_in_mb(size, kb_per_mb: float = KB_PER_MB) -> Column:
+def size_in_mb(name: str, kb_per_mb: float = KB_PER_MB) -> Column:
     """Size text to megabytes. ``19M`` is 19.0 and ``500k`` is 0.5; other suffixes give null.
 
     The suffix test is case-sensitive. Every occurrence of the suffix letter is removed before
     the rest is parsed, as the original job did.
     """
-    size = _as_col(size)
-    megabytes = plain_decimal_as_float(F.regexp_replace(size, "M", ""))
-    kilobytes = plain_decimal_as_float(F.regexp_replace(size, "k", "")) / F.lit(kb_per_mb)
-    return F.when(size.endswith("M"), megabytes).when(size.endswith("k"), kilobytes)
+    return _expr(size_sql(kb_per_mb), name)
 
 
-def has_known_size_unit(size) -> Column:
+def has_known_size_unit(name: str) -> Column:
     """True when the size text ends in ``k`` or ``M`` (case-sensitive); null text gives null."""
-    size = _as_col(size)
-    return size.endswith("k") | size.endswith("M")
+    return _expr("(endswith({x}, 'k') OR endswith({x}, 'M'))", name)
 
 
-def parse_long_date(text) -> Column:
+def parse_long_date(name: str) -> Column:
     """``January 7, 2018`` style text to a date; the month name's case is ignored.
 
     Abbreviated months, ISO dates, padded text and impossible dates give null.
     """
-    text = _as_col(text)
-    month_name = F.lower(F.regexp_extract(text, _LONG_DATE, 1))
-    day = F.regexp_extract(text, _LONG_DATE, 2)
-    year = F.regexp_extract(text, _LONG_DATE, 3)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_name)
-    iso = F.concat_ws("-", year, month.cast("string"), day)
-    return F.when(month_name != "", F.try_to_date(iso, "yyyy-M-d"))
+    return _expr(LONG_DATE_SQL, name)
 
 
-def parse_numeric(text) -> Column:
+def parse_numeric(name: str) -> Column:
     """Text to double: decimal numbers (optionally signed, with exponent) parse, ``nan`` in any
     case is NaN, and anything else is null."""
-    text = _as_col(text)
-    digits = F.regexp_extract(text, _DECIMAL_WITH_EXPONENT, 1)
-    return (
-        F.when(digits != "", digits.try_cast("double"))
-        .when(F.lower(F.trim(text)) == "nan", F.lit(float("nan")))
-    )
+    return _expr(NUMERIC_SQL, name)
 
 
 def is_real_number(value) -> Column:
@@ -98,22 +133,19 @@ def is_real_number(value) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-def parse_installs(text) -> Column:
+def parse_installs(name: str) -> Column:
     """Install bucket text such as ``10,000+`` to its lower bound; anything else gives null."""
-    digits = F.regexp_replace(F.regexp_replace(_as_col(text), ",", ""), r"\+\z", "")
-    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
+    return _expr(INSTALLS_SQL, name)
 
 
-def leading_version(text) -> Column:
+def leading_version(name: str) -> Column:
     """The leading dotted version number of text like ``4.0.3 and up``; null if none."""
-    version = F.regexp_extract(_as_col(text), r"^([0-9]+(?:\.[0-9]+)*)", 1)
-    return F.when(version != "", version)
+    return _expr(LEADING_VERSION_SQL, name)
 
 
-def zero_if_missing(value) -> Column:
+def zero_if_missing(name: str) -> Column:
     """Null or NaN become 0 (NaN only applies to floating-point columns)."""
-    value = _as_col(value)
-    return F.when(value.isNull() | F.isnan(value), F.lit(0)).otherwise(value)
+    return _expr("CASE WHEN {x} IS NULL OR isnan({x}) THEN 0 ELSE {x} END", name)
 
 
 # DuckDB spellings of the parsers above, used by the reference SQL of the queries.

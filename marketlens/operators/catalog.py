@@ -26,9 +26,7 @@ from marketlens.functions.parsing import (
     SQL_CONVERT_PRICE, SQL_LONG_DATE, SQL_SIZE_MB, convert_price, has_known_size_unit,
     parse_long_date, size_in_mb, sql, zero_if_missing,
 )
-from marketlens.operators.relational import (
-    ascending_nulls_last, collect_sets_by_group, descending_nulls_last, keep_first_by,
-)
+from marketlens.operators.relational import collect_sets_by_group, keep_first_by
 from marketlens.schemas import CATALOG_COLUMNS
 
 MERGE_KEYS = [
@@ -81,19 +79,9 @@ DEDUPE_ORDER = [
 _DATE_COLUMNS = {"last_updated"}
 
 
-def dedupe_preference() -> list:
-    """``DEDUPE_ORDER`` as fields of a struct whose minimum is the preferred row."""
-    fields = []
-    for c, direction in DEDUPE_ORDER:
-        if direction == "desc":
-            fields += descending_nulls_last(c, kind="date" if c in _DATE_COLUMNS else "number")
-        else:
-            fields += ascending_nulls_last(c)
-    return fields
-
-
 def dedupe_preference_sql() -> str:
-    """``DEDUPE_ORDER`` as the same struct fields, in Spark SQL."""
+    """``DEDUPE_ORDER`` as Spark SQL fields of a struct whose minimum is the preferred row:
+    a null flag before each value, descending values negated."""
     parts = []
     for c, direction in DEDUPE_ORDER:
         if direction == "desc":
@@ -109,7 +97,7 @@ def dedupe_by_key(collapsed: DataFrame) -> DataFrame:
     the highest rating, then the smallest size text, installs, type, price, content rating,
     versions, categories and genres; nulls last everywhere. Expects euro prices."""
     payload = [c for c in CATALOG_COLUMNS if c != "app"]
-    return keep_first_by(collapsed, ["app"], dedupe_preference(), payload).select(
+    return keep_first_by(collapsed, ["app"], dedupe_preference_sql(), payload).select(
         *CATALOG_COLUMNS)
 
 

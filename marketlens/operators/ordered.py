@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.time import utc_day
+from marketlens.operators.relational import keep_first_by
 
 
 def previous_in_time(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str],
@@ -57,7 +58,4 @@ def first_copies(reviews: DataFrame, columns: Sequence[str] | None = None) -> Da
     one review are reduced inside each map task before the shuffle.
     """
     columns = [c for c in (columns or reviews.columns) if c != "review_id"]
-    pick = F.min(F.struct(F.col("received_at").alias("_t"),
-                          F.struct(*[F.col(c) for c in columns]).alias("row")))
-    return reviews.groupBy("review_id").agg(pick.alias("_p")).select(
-        "review_id", *[F.col(f"_p.row.{c}").alias(c) for c in columns])
+    return keep_first_by(reviews, ["review_id"], "received_at", columns)

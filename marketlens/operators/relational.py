@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.parsing import size_in_mb
+from marketlens.functions.parsing import quote_name, size_in_mb
 
 
 def filter_at_least(df: DataFrame, column: str | Column, threshold: float) -> DataFrame:
@@ -49,17 +49,23 @@ def collect_sets_by_group(df: DataFrame, keys: Sequence[str],
     return df.groupBy(*keys).agg(*aggs)
 
 
-def keep_first_by(df: DataFrame, keys: Sequence[str], preference: Sequence[Column],
+def keep_first_by(df: DataFrame, keys: Sequence[str], preference: Sequence[Column] | str,
                   payload: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row whose ``preference`` struct is smallest.
 
-    This is an aggregate (min of a struct), not a window, so map tasks pre-reduce each group
-    before the shuffle and a hot key never lands whole in one task.
+    ``preference`` is a list of columns or the same fields as Spark SQL text. This is an
+    aggregate (min of a struct), not a window, so map tasks pre-reduce each group before the
+    shuffle and a hot key never lands whole in one task.
     """
-    pick = F.min(F.struct(F.struct(*preference).alias("pref"),
-                          F.struct(*[F.col(c) for c in payload]).alias("row")))
-    return df.groupBy(*keys).agg(pick.alias("_pick")).select(
-        *keys, *[F.col(f"_pick.row.{c}").alias(c) for c in payload if c not in keys])
+    rest = [c for c in payload if c not in keys]
+    row = "struct(" + ", ".join(quote_name(c) for c in rest) + ")"
+    if isinstance(preference, str):
+        pick = F.expr(f"min(struct(struct({preference}) AS pref, {row} AS row))")
+    else:
+        pick = F.min(F.struct(F.struct(*preference).alias("pref"), F.expr(row).alias("row")))
+    picked = df.groupBy(*keys).agg(pick.alias("_pick"))
+    return picked.selectExpr(*[quote_name(k) for k in keys],
+                             *[f"_pick.row.{quote_name(c)} AS {quote_name(c)}" for c in rest])
 
 
 def ascending_nulls_last(c) -> list[Column]:
@@ -88,7 +94,7 @@ def union_all_sizes(df: DataFrame, size: str = "size") -> DataFrame:
     """
     s = F.col(size)
     return (df.where(s.endswith("M") | s.endswith("k"))
-              .withColumn(size, size_in_mb(s)))
+              .withColumn(size, size_in_mb(size)))
 
 
 def top_rows(df: DataFrame, n: int, order: Sequence[Column], position: str = "position"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.csv_text import has_unclosed_quote, split_fields, strip_carriage_return
-from marketlens.functions.parsing import parse_long_date
+from marketlens.functions.parsing import LONG_DATE_SQL
 
 LISTINGS_PREFIX = "exports/listings/"
 REVIEWS_PREFIX = "exports/reviews/"
@@ -30,27 +30,27 @@ def data_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
     return rows.where((F.col("line_no") != 1) & (F.col("text") != ""))
 
 
-def _typed_listing_fields(fields: Column) -> list[Column]:
-    def f(i):
-        return F.get(fields, i)
-
+def _typed_listing_fields(fields: str) -> list[Column]:
+    """Typed listing columns from the array column named ``fields`` (missing entries null)."""
     out = []
     for i, name in enumerate(schemas.LISTING_COLUMNS):
-        v = f(i)
+        v = f"get({fields}, {i})"
         if name == "rating":
-            v = F.when(v.rlike(_DECIMAL_OR_NAN), v.try_cast("double"))
+            sql = f"CASE WHEN {v} rlike r'{_DECIMAL_OR_NAN}' THEN try_cast({v} AS DOUBLE) END"
         elif name == "reviews":
-            v = F.when(v.rlike(_INTEGER), v.try_cast("bigint"))
+            sql = f"CASE WHEN {v} rlike r'{_INTEGER}' THEN try_cast({v} AS BIGINT) END"
         elif name == "last_updated":
-            v = parse_long_date(v)
-        out.append(v.alias(name))
+            sql = LONG_DATE_SQL.replace("{x}", v)
+        else:
+            sql = v
+        out.append(F.expr(sql).alias(name))
     return out
 
 
 def parse_listing_lines(rows: DataFrame) -> DataFrame:
     """Typed listing rows from data lines (see ``data_lines``)."""
-    fields = split_fields("text")
-    return rows.select("file_name", "line_no", *_typed_listing_fields(fields))
+    fields = rows.select("file_name", "line_no", split_fields("text").alias("_fields"))
+    return fields.select("file_name", "line_no", *_typed_listing_fields("_fields"))
 
 
 def parse_review_lines(rows: DataFrame) -> DataFrame:
