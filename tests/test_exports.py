@@ -10,7 +10,7 @@ from marketlens.plans import ingest
 from marketlens.sources import exports, tables
 
 
-def reference_split(line):
+def plain_split(line):
     """Field values and an unclosed-quote flag, by the export format's rules, char by char."""
     fields, i, n = [], 0, len(line)
     while True:
@@ -62,7 +62,7 @@ def test_split_matches_reference_on_odd_lines(spark):
     got = df.select("line", split_fields("line").alias("f"),
                     has_unclosed_quote("line").alias("u")).collect()
     for row in got:
-        fields, unclosed = reference_split(row["line"])
+        fields, unclosed = plain_split(row["line"])
         assert list(row["f"]) == fields, row["line"]
         assert row["u"] == unclosed, row["line"]
 
@@ -75,7 +75,7 @@ def test_split_matches_reference_on_all_export_lines(spark, request, which):
                        has_unclosed_quote("text").alias("u")).collect()
     assert got
     for row in got:
-        fields, unclosed = reference_split(row["text"])
+        fields, unclosed = plain_split(row["text"])
         assert list(row["f"]) == fields, row["text"]
         assert row["u"] == unclosed, row["text"]
 
