@@ -373,6 +373,11 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.price_change_history(_listings(spark, data_dir))
 
 
+def category_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of listed apps per scrape month and category."""
+    return hist.category_share_trend(_listings(spark, data_dir))
+
+
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review app names that no listing carries."""
     return hist.orphan_reviews(_reviews(spark, data_dir), _listings(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import convert_price
 from marketlens.functions.text import normalize_name
-from marketlens.functions.time import utc_instant
+from marketlens.functions.time import utc_day, utc_instant
 from marketlens.operators.ordered import previous_in_time
 from marketlens.operators.relational import (
     ascending_nulls_last, descending_nulls_last, keep_first_by,
@@ -63,6 +63,22 @@ def price_change_history(listings: DataFrame) -> DataFrame:
         F.col("_p_new_price").alias("old_price"), "new_price")
 
 
+def category_share_trend(listings: DataFrame) -> DataFrame:
+    """Per UTC scrape month and raw category: distinct apps listed under it that month, all
+    distinct apps listed that month, and the share. Apps under several categories count in
+    each, so shares of a month can add up to more than 1."""
+    month = F.trunc(utc_day("scraped_at"), "month").alias("month")
+    rows = named(listings).select(month, "category", "app")
+    per_category = (rows.where(F.col("category").isNotNull())
+                    .select("month", "category", "app").distinct()
+                    .groupBy("month", "category").agg(F.count(F.lit(1)).alias("apps")))
+    per_month = (rows.select("month", "app").distinct()
+                 .groupBy("month").agg(F.count(F.lit(1)).alias("listed_apps")))
+    return per_category.join(per_month, "month").select(
+        "month", "category", "apps", "listed_apps",
+        (F.col("apps") / F.col("listed_apps")).alias("share"))
+
+
 def _period_flags(listings: DataFrame, cutoff) -> DataFrame:
     ts = F.col("scraped_at")
     return named(listings).groupBy("app").agg(
@@ -238,3 +254,16 @@ WHERE prev_at IS NOT NULL AND new_price IS DISTINCT FROM prev_price
 
 
 PRICE_CHANGE_HISTORY_SQL = _price_change_history_sql()
+
+CATEGORY_SHARE_TREND_SQL = """
+WITH rows AS (
+  SELECT CAST(date_trunc('month', CAST(scraped_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+         category, app
+  FROM listings WHERE app IS NOT NULL),
+per_category AS (
+  SELECT month, category, count(DISTINCT app) AS apps FROM rows WHERE category IS NOT NULL
+  GROUP BY month, category),
+per_month AS (SELECT month, count(DISTINCT app) AS listed_apps FROM rows GROUP BY month)
+SELECT c.month, c.category, c.apps, m.listed_apps, c.apps / m.listed_apps AS share
+FROM per_category c JOIN per_month m ON c.month = m.month
+"""

@@ -39,6 +39,7 @@ CASES = {
     "category_migration": lh.CATEGORY_MIGRATION_SQL,
     "listing_history_scd2": lh.LISTING_HISTORY_SCD2_SQL,
     "price_change_history": lh.PRICE_CHANGE_HISTORY_SQL,
+    "category_share_trend": lh.CATEGORY_SHARE_TREND_SQL,
     "orphan_reviews": lh.ORPHAN_REVIEWS_SQL,
     "apps_without_reviews": lh.APPS_WITHOUT_REVIEWS_SQL,
 }
