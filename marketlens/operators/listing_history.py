@@ -25,15 +25,20 @@ def named(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("app").isNotNull())
 
 
-def latest_listing_per_app(listings: DataFrame) -> DataFrame:
-    """Each app's most recently scraped row; ties prefer more reviews, then the smallest
-    remaining columns in table order, nulls last. An aggregate, not a window per app."""
+def latest_listing_preference() -> list:
+    """Preference fields (smallest wins) of an app's latest listing: latest scrape, then most
+    reviews, then the smallest remaining columns in table order; nulls last throughout."""
     rest = [c for c in LISTING_COLUMNS if c not in ("app", "reviews")]
-    preference = (descending_nulls_last("scraped_at", kind="timestamp")
-                  + descending_nulls_last("reviews")
-                  + [p for c in rest for p in ascending_nulls_last(c)])
+    return (descending_nulls_last("scraped_at", kind="timestamp")
+            + descending_nulls_last("reviews")
+            + [p for c in rest for p in ascending_nulls_last(c)])
+
+
+def latest_listing_per_app(listings: DataFrame) -> DataFrame:
+    """Each app's most recently scraped row, by ``latest_listing_preference``. An aggregate,
+    not a window per app."""
     payload = [c for c in LISTING_COLUMNS if c != "app"] + ["scraped_at"]
-    return keep_first_by(named(listings), ["app"], preference, payload).select(
+    return keep_first_by(named(listings), ["app"], latest_listing_preference(), payload).select(
         *LISTING_COLUMNS, "scraped_at")
 
 

@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators.relational import ascending_nulls_last, descending_nulls_last
+from marketlens.operators.listing_history import latest_listing_preference
 from marketlens.streaming import epochs
 
 _PAYLOAD = [c for c in schemas.LISTINGS.names if c != "app"]
 
 
-def _preference():
-    rest = [c for c in schemas.LISTING_COLUMNS if c not in ("app", "reviews")]
-    return (descending_nulls_last("scraped_at", kind="timestamp")
-            + descending_nulls_last("reviews")
-            + [p for c in rest for p in ascending_nulls_last(c)])
-
-
 def stream_listing_upserts(spark: SparkSession, landing: str, state_dir: str,
                            files_per_batch: int = 1) -> DataFrame:
     """Keep, per app, the listing with the latest scrape (ties as in the batch query).
@@ -31,7 +24,7 @@ def stream_listing_upserts(spark: SparkSession, landing: str, state_dir: str,
     stream = (spark.readStream.schema(schemas.LISTINGS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     best = stream.where(F.col("app").isNotNull()).groupBy("app").agg(
-        F.min(F.struct(F.struct(*_preference()).alias("pref"),
+        F.min(F.struct(F.struct(*latest_listing_preference()).alias("pref"),
                        F.struct(*_PAYLOAD).alias("row"))).alias("_best"))
 
     def upsert(batch: DataFrame, epoch: int) -> None:

@@ -1,8 +1,6 @@
 """Writers round-trip their rows; the publish job writes three datasets and is repeatable."""
 
-import math
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import jobs
