@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.time import utc_day
-from marketlens.operators.relational import keep_first_by
 
 
 def previous_in_time(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str],
@@ -54,8 +53,14 @@ def previous_in_time(df: DataFrame, keys: Sequence[str], ts: str, values: Sequen
 def first_copies(reviews: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per review_id: the copy with the smallest received_at.
 
-    An aggregate on review_id (min of a struct led by received_at), so repeated deliveries of
-    one review are reduced inside each map task before the shuffle.
+    The first receipt time of each review comes from a hash aggregate over two narrow
+    columns (repeated deliveries collapse map-side); the full rows then meet it in a semi
+    join on (review_id, received_at). Review id and receipt time identify a delivered row,
+    so exactly one row per review survives, and the wide rows are sorted once, not twice as
+    an aggregate over whole rows would need.
     """
     columns = [c for c in (columns or reviews.columns) if c != "review_id"]
-    return keep_first_by(reviews, ["review_id"], "received_at", columns)
+    needed = ["review_id", *columns] + ([] if "received_at" in columns else ["received_at"])
+    firsts = reviews.groupBy("review_id").agg(F.min("received_at").alias("received_at"))
+    kept = reviews.select(*needed).join(firsts, ["review_id", "received_at"], "left_semi")
+    return kept.select("review_id", *columns)
