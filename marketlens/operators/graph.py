@@ -1,11 +1,14 @@
-"""Connected components of the genre graph by min-label propagation.
-
-Nodes are single genres; an edge joins two genres listed by the same app. Every node starts
-with its own name as label and repeatedly takes the smallest label among itself and its
-neighbours until nothing changes; the final label is the smallest node of its component.
-Each round is a join and an aggregation. The loop runs on the driver but only counts changed
-labels; every few rounds the labels are checkpointed to the shared checkpoint folder, so the
-plan does not grow with the number of rounds and a lost executor recomputes one round only.
+"""Connected components, and the components of the genre graph.
+
+``star_components`` turns any set of links into stars: every node linked to the smallest node
+it can reach. Each round runs two steps, both an aggregation and a join. The first links every
+larger neighbour of a node to the node's smallest neighbour; the second does so for the smaller
+ones. Rounds go on until the links no longer change, which takes about the logarithm of the
+longest chain. Links stay distributed: the loop on the driver sees only their number and a
+checksum. Each round's links go to the shared checkpoint folder, so plans stay short and a lost
+executor costs one round at most.
+
+In the genre graph a node is a single genre, and a link joins two genres of the same app.
 """
 
 from __future__ import annotations
@@ -28,22 +31,46 @@ def genre_edges(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, pairs
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Each node's larger neighbours linked to its smallest neighbour (or to itself)."""
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy("high").agg(F.min("low").alias("least"))
+    return (both.join(least, "high").where(F.col("low") > F.col("high"))
+            .select(F.col("low").alias("high"), F.least("least", "high").alias("low")).distinct())
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours linked to the smallest of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where(F.col("low") != F.col("least")).select(
+        F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (src, dst) but each component's smallest.
+
+    ``component`` is the smallest node reachable. Direction, repeats and self-links don't
+    matter. Nodes that are null link with nothing.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    ).distinct().checkpoint()
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
+                          ).first()
+        if tuple(state) == seen or state[0] == 0:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        seen = tuple(state)
+        links = _link_smaller(_link_larger(links)).checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node reachable from node."""
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        offers = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    return nodes.join(star_components(edges), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def genre_components(catalog: DataFrame) -> DataFrame:
