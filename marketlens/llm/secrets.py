@@ -161,14 +161,14 @@ def without_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in names)).alias("row"),
                        blob_of().alias("blob"))
     joined = rows.join(scan(docs, ledger), "blob", "left")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(
-        masked(F.col("row.text"), F.col("spans")))
-    changed = {"text": text}
+    cleaned = joined.select("row", F.col("spans").isNotNull().alias("changed"), F.when(
+        F.col("spans").isNotNull(), masked(F.col("row.text"), F.col("spans"))
+    ).otherwise(F.col("row.text")).alias("clean"))
+    values = {name: F.col("row").getField(name) for name in names} | {"text": F.col("clean")}
     if "n_chars" in names:
-        changed["n_chars"] = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(
-            F.length(text).cast(docs.schema["n_chars"].dataType))
-    return joined.select(*(changed.get(name, F.col("row").getField(name)).alias(name)
-                           for name in names))
+        values["n_chars"] = F.when(F.col("changed"), F.length("clean").cast(
+            docs.schema["n_chars"].dataType)).otherwise(values["n_chars"])
+    return cleaned.select(*(value.alias(name) for name, value in values.items()))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

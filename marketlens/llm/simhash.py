@@ -35,7 +35,8 @@ from marketlens.operators.graph import star_components
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1 << 16
+COMPARED_AT_ONCE = 1 << 22
 MAX_DEPTH = 14
 SAMPLE_PER_LEAF = 8
 TEXT_BLOCK = 1 << 20
@@ -91,7 +92,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 def distances(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The number of bits in which ``codes`` and ``others`` differ."""
-    return np.bitwise_count(codes ^ others)
+    return np.bitwise_count((codes ^ others).view(np.uint64))
 
 
 class VantageTree:
@@ -131,8 +132,9 @@ def close_codes(codes: np.ndarray, blocks: np.ndarray, vantage: int, max_bits: i
     """
     labels, away = np.arange(len(codes)), distances(codes, vantage).astype(np.int64)
     across = len(codes) and blocks.min() != blocks.max()
-    for start in range(0, len(codes), 256):
-        part = slice(start, start + 256)
+    step = max(1, COMPARED_AT_ONCE // max(1, len(codes)))
+    for start in range(0, len(codes), step):
+        part = slice(start, start + step)
         end = np.searchsorted(away, away[part][-1] + max_bits, side="right")
         linked = np.zeros((len(codes[part]), len(codes)), dtype=bool)
         linked[:, start:end] = distances(codes[part, None], codes[None, start:end]) <= max_bits
