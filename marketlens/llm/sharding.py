@@ -43,10 +43,10 @@ def _joined(rows: DataFrame, values: dict[str, dict[int, int]]) -> DataFrame:
 
     There is one value for each shard, so the table of values goes to all tasks.
     """
-    shards = list(next(iter(values.values())))
-    table = rows.sparkSession.createDataFrame(
-        [(shard, *(column[shard] for column in values.values())) for shard in shards],
-        ", ".join(f"{name} int" for name in ("shard", *values)))
+    table = rows.sparkSession.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(shard).alias("shard"), *(F.lit(column[shard]).alias(name)
+                                                for name, column in values.items()))
+        for shard in next(iter(values.values()))))))
     return rows.join(F.broadcast(table), "shard")
 
 
