@@ -8,8 +8,6 @@ shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -396,12 +394,6 @@ def app_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports, sinks and publishing
 
-def _state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable per-input folder for a restartable job under the shared checkpoint folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return f"{session.job_folder(spark, job)}/{digest}"
-
-
 def scan_apps_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing export lines parsed against the 13-column listing schema."""
     return exports.scan_listing_exports(tables.export_lines(spark, data_dir))
@@ -414,7 +406,7 @@ def scan_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed export lines with their reason, written to a quarantine table."""
-    path = session.run_folder(spark, "quarantine_bad_csv_lines") + "/quarantine"
+    path = session.state_folder(spark, "quarantine_bad_csv_lines", data_dir) + "/quarantine"
     sinks.write_parquet(exports.quarantine_bad_lines(tables.export_lines(spark, data_dir)),
                         path, codec="snappy")
     return sinks.read_parquet(spark, path)
@@ -422,7 +414,7 @@ def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing row with its faults; valid and faulty rows go to separate tables."""
-    root = session.run_folder(spark, "validate_listings")
+    root = session.state_folder(spark, "validate_listings", data_dir)
     checked = quality.listing_faults(_listings(spark, data_dir))
     sinks.write_parquet(checked.where(F.col("is_valid")), f"{root}/valid", codec="snappy")
     sinks.write_parquet(checked.where(~F.col("is_valid")), f"{root}/quarantine", codec="snappy")
@@ -432,7 +424,7 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best apps written as headed text with delimiter '§' and read back."""
-    path = session.run_folder(spark, "sink_csv_delimited") + "/best_apps"
+    path = session.state_folder(spark, "sink_csv_delimited", data_dir) + "/best_apps"
     df = best_apps(spark, data_dir)
     sinks.write_delimited(df, path, "§")
     return sinks.read_delimited(spark, path, df.schema, "§")
@@ -440,7 +432,7 @@ def sink_csv_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv_comma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid review polarities written as comma-separated text and read back."""
-    path = session.run_folder(spark, "sink_csv_comma") + "/valid_reviews"
+    path = session.state_folder(spark, "sink_csv_comma", data_dir) + "/valid_reviews"
     df = _valid(spark, data_dir)
     sinks.write_delimited(df, path, ",")
     return sinks.read_delimited(spark, path, df.schema, ",")
@@ -448,14 +440,14 @@ def sink_csv_comma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_parquet_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched catalog written as gzip Parquet and read back."""
-    path = session.run_folder(spark, "sink_parquet_compressed") + "/store_cleaned"
+    path = session.state_folder(spark, "sink_parquet_compressed", data_dir) + "/store_cleaned"
     sinks.write_parquet(catalog_with_sentiment(spark, data_dir), path, codec="gzip")
     return sinks.read_parquet(spark, path)
 
 
 def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings (gzip Parquet) and reviews (CSV) published as named archives."""
-    root = _state_folder(spark, "publish_datasets", data_dir)
+    root = session.state_folder(spark, "publish_datasets", data_dir)
     datasets = [
         sinks.Dataset("listings_archive", _listings(spark, data_dir), "parquet",
                       {"compression": "gzip"}),
@@ -467,7 +459,7 @@ def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketplace_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job: best apps, enriched catalog and genre metrics, published."""
-    root = _state_folder(spark, "marketplace_publish", data_dir)
+    root = session.state_folder(spark, "marketplace_publish", data_dir)
     return publish.marketplace_publish(spark, _listings(spark, data_dir),
                                        _reviews(spark, data_dir), f"{root}/output",
                                        f"{root}/work")
@@ -475,7 +467,7 @@ def marketplace_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched catalog written as Parquet partitioned by first category, counted back."""
-    path = session.run_folder(spark, "write_partitioned_catalog") + "/catalog"
+    path = session.state_folder(spark, "write_partitioned_catalog", data_dir) + "/catalog"
     enriched = catalog_with_sentiment(spark, data_dir)
     first = F.coalesce(F.get(F.col("categories"), 0), F.lit("none"))
     sinks.write_parquet(enriched.withColumn("category", first), path, codec="gzip",
@@ -488,14 +480,14 @@ def write_partitioned_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files ingested into typed tables and a quarantine, one summary row per file."""
     return ingest.ingest_export_files(spark, tables.export_lines(spark, data_dir),
-                                      _state_folder(spark, "ingest_export_files", data_dir))
+                                      session.state_folder(spark, "ingest_export_files", data_dir))
 
 
 
 def incremental_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog maintained one scrape day at a time, resumable."""
     return incremental.incremental_catalog_merge(
-        spark, _listings(spark, data_dir), _state_folder(spark, "incremental_catalog_merge",
+        spark, _listings(spark, data_dir), session.state_folder(spark, "incremental_catalog_merge",
                                                          data_dir))
 
 

@@ -110,7 +110,12 @@ def finalize_sizes(deduped: DataFrame) -> DataFrame:
 def clean_catalog(listings: DataFrame) -> DataFrame:
     """The cleaned catalog: one row per app with merged sets, zero-filled numbers, latest
     values, euro prices and sizes in megabytes. ``scraped_at`` is ignored."""
-    merged = merge_categories_genres(with_parsed_dates(listings.drop("scraped_at")))
+    return catalog_of_merged(merge_categories_genres(with_parsed_dates(
+        listings.drop("scraped_at"))))
+
+
+def catalog_of_merged(merged: DataFrame) -> DataFrame:
+    """The cleaned catalog from the rows that ``merge_categories_genres`` returns."""
     collapsed = collapse_snapshots(fill_missing_counts(merged))
     euros = collapsed.withColumn("price", convert_price("price"))
     return finalize_sizes(dedupe_by_key(euros))

@@ -85,12 +85,12 @@ def polarity_regressor(first: DataFrame, model_path: str) -> DataFrame:
         is_real_number("polarity"))
     train, test = holdout(rows)
     # Polarity behaves like an average over the words used, so the features are each word's
-    # share of the text. 4096 hashed features let the normal-equation solver fit in one pass.
+    # share of the text. The solver keeps a few vectors of the features' size.
     stages = [
         _words(),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=4096),
         Normalizer(inputCol="tf", outputCol="features", p=1.0),
-        LinearRegression(featuresCol="features", labelCol="polarity", solver="normal",
+        LinearRegression(featuresCol="features", labelCol="polarity", solver="l-bfgs",
                          regParam=0.0001),
     ]
     model = Pipeline(stages=stages).fit(train)

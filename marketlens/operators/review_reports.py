@@ -109,14 +109,17 @@ def rolling_7day_reviews(first: DataFrame, days: int = 7) -> DataFrame:
 
 
 def review_word_counts(first: DataFrame) -> DataFrame:
-    """Per lower-cased word (maximal run of letters): occurrences and reviews containing it."""
-    words = first.where(has_text()).select(
-        "review_id",
-        F.explode(F.regexp_extract_all("translated_review", F.lit(r"(\p{L}+)"), 1)).alias("w"))
-    per_review = words.groupBy(F.lower("w").alias("word"), "review_id").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return per_review.groupBy("word").agg(F.sum("_n").alias("occurrences"),
-                                          F.count(F.lit(1)).alias("reviews"))
+    """Per lower-cased word (maximal run of letters): occurrences and reviews containing it.
+
+    In a review's sorted words, each word counts for the review where it comes first, so one
+    grouping by word gives both numbers.
+    """
+    words = first.where(has_text()).select(F.array_sort(F.transform(F.regexp_extract_all(
+        "translated_review", F.lit(r"(\p{L}+)"), 1), F.lower)).alias("words"))
+    marked = words.select(F.posexplode("words").alias("at", "word"), "words").select(
+        "word", ((F.col("at") == 0) | (F.get("words", F.col("at") - 1) != F.col("word"))).alias("opens"))
+    return marked.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"),
+                                      F.count_if("opens").alias("reviews"))
 
 
 def approx_distinct_apps_per_day(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -47,9 +47,16 @@ def catalog_with_sentiment(catalog: DataFrame, app_means: DataFrame) -> DataFram
 
 def catalog_with_reviews(catalog: DataFrame, valid: DataFrame) -> DataFrame:
     """Every catalog row paired with each of its valid reviews; apps without any stay once
-    with a null polarity. One-to-many on ``app``; reviews of unknown apps are lost."""
-    return catalog.join(valid.where(F.col("app").isNotNull()), "app", "left").select(
-        *CATALOG_COLUMNS, "sentiment_polarity")
+    with a null polarity. One-to-many on ``app``; reviews of unknown apps are lost.
+
+    Apps without reviews are added apart, so that both joins can split an app with very many
+    reviews; an outer join with the reviews on its right side could not.
+    """
+    known = valid.where(F.col("app").isNotNull())
+    paired = catalog.join(known, "app").select(*CATALOG_COLUMNS, "sentiment_polarity")
+    silent = catalog.join(known.select("app").distinct(), "app", "left_anti")
+    return paired.unionByName(silent.select(*CATALOG_COLUMNS, F.lit(None).cast(
+        valid.schema["sentiment_polarity"].dataType).alias("sentiment_polarity")))
 
 
 def genre_metrics(catalog: DataFrame, valid: DataFrame) -> DataFrame:

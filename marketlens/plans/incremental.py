@@ -1,256 +1,93 @@
 """Incremental maintenance of the cleaned catalog, one scrape day per batch.
 
-The catalog of an app depends on all of its listing rows, but only through the rows of
-``merge_categories_genres`` (listing rows merged over category and genres). The stored state
-therefore keeps, per app, those merged groups plus the app's current catalog row (null when
-the app does not qualify, e.g. its preferred size has no unit):
-
-    staged/day=<d>      the listings once, parsed, partitioned by UTC scrape day
-    state/day=<d>       apps whose state changed on day d (written once per batch)
-    snapshot/day=<d>    the full state as of day d (compaction, every ``compact_every`` days)
-
-A batch reads the prior state of only the apps seen that day, merges the day's rows into
-their groups, recomputes their catalog rows (same steps and preference order as
-``operators.catalog``) and writes those apps' new state. Reading the catalog takes, per app,
-the newest state since the last snapshot. A folder counts once Spark has committed it (its
-``_SUCCESS`` marker), so the newest committed day is the progress record: a stopped run
-resumes after it, and a half-written day is simply redone.
-
-Each batch is a single SQL statement over two views, so its plan is built in one call; the
-per-batch cost is one planning pass and one write, independent of how many days came before.
+Listing rows enter the catalog only through the rows of ``merge_categories_genres``, whose sets
+can be merged again in any order. So a batch reduces one day's listings to such rows and adds
+them to a log, and neither late rows nor a day that comes twice change the result:
+
+    staged/day=<d>                         the listings, by UTC scrape day
+    groups/batch=<n>/day=<d>/state=<s>     one row per app and group of that day
+    catalog/batch=<n>                      the catalog after batch n
+
+``state`` is the day's row count and checksum. Each run compares them with the listings and
+stages and applies the days that are new or have changed. At its end the run works out the apps
+that its batches touched from their groups, and puts them in place of their former rows; apps
+that no longer qualify go. A folder counts once Spark has committed it, so a stopped run resumes
+after its last batch, and a half-written folder is written again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketlens.functions.parsing import convert_price, size_in_mb
 from marketlens.functions.time import utc_day
 from marketlens.operators import catalog as cat
-from marketlens.schemas import CATALOG_COLUMNS
 
-# Merge keys (without app) plus the values derived from them once at staging.
-_GROUP_KEYS = [c for c in cat.MERGE_KEYS if c != "app"] + ["size_mb", "price_eur"]
-_GROUP_FIELDS = _GROUP_KEYS + ["categories", "genres"]
-_COLLAPSE_KEYS = [c for c in cat.COLLAPSE_KEYS if c != "app"] + ["size_mb", "price_eur"]
-_CATALOG_FIELDS = [c for c in CATALOG_COLUMNS if c != "app"]
 
-
-def _fs(spark: SparkSession, path: str):
+def _committed(spark: SparkSession, pattern: str) -> list[dict[str, str]]:
+    """The folders that match ``pattern`` and that Spark committed, as their name=value parts."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def committed_days(spark: SparkSession, folder: str, each_committed: bool = True
-                   ) -> list[dt.date]:
-    """Days of the ``<folder>/day=<d>`` folders that Spark committed: each folder has its own
-    _SUCCESS marker, or (``each_committed=False``, a partitioned write) the folder has one."""
-    fs, jvm = _fs(spark, folder)
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    if not fs.exists(root):
-        return []
-    if not each_committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
-        return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("day=") and (not each_committed or fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            days.append(dt.date.fromisoformat(name[4:]))
-    return sorted(days)
-
-
-# A batch whose inputs are smaller than this runs in one partition: a single partition already
-# satisfies every grouping, so the batch's plan needs no shuffle at all.
-SMALL_BATCH_BYTES = 64 * 1024 * 1024
-
-
-def _bytes(spark: SparkSession, paths: list[str]) -> int:
-    total = 0
-    for path in paths:
-        fs, jvm = _fs(spark, path)
-        total += fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(path)).getLength()
-    return total
-
-
-def _staged(listings: DataFrame) -> DataFrame:
-    return (cat.with_parsed_dates(listings)
-            .withColumn("size_mb", size_in_mb("size"))
-            .withColumn("price_eur", convert_price("price"))
-            .withColumn("day", utc_day("scraped_at")).drop("scraped_at"))
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [dict(part.split("=", 1) for part in status.getPath().toString().split("/") if "=" in part)
+            for status in found or []]
 
 
-def stage_listings(spark: SparkSession, listings: DataFrame, state_dir: str) -> T.StructType:
-    """Write the listings once, parsed and partitioned by UTC scrape day; return the schema
-    of one day's rows."""
-    staged = _staged(listings)
-    if not committed_days(spark, f"{state_dir}/staged", each_committed=False):
-        staged.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/staged")
-    return T.StructType([f for f in staged.schema.fields if f.name != "day"])
+def _day_states(rows: DataFrame) -> dict[str, str]:
+    """Each day's row count and checksum."""
+    columns = [F.col(name) for name in rows.columns if name != "day"]
+    states = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.sum(
+        F.xxhash64(*columns).cast("decimal(38,0)")).alias("sum")).collect()
+    return {row.day.isoformat(): f"{row.n}_{row.sum}" for row in states}
 
 
-def _state_schema(staged: T.StructType) -> T.StructType:
-    by_name = {f.name: f.dataType for f in staged.fields}
-    by_name["categories"] = T.ArrayType(T.StringType())
-    by_name["genres"] = T.ArrayType(T.StringType())
-    catalog_types = {"categories": T.ArrayType(T.StringType()), "genres": T.ArrayType(T.StringType()),
-                     "price": T.DoubleType(), "size": T.DoubleType(), "rating": T.DoubleType(),
-                     "reviews": T.LongType(), "last_updated": T.DateType()}
-    group = T.StructType([T.StructField(c, by_name[c]) for c in _GROUP_FIELDS])
-    catalog = T.StructType([T.StructField(c, catalog_types.get(c, T.StringType()))
-                            for c in _CATALOG_FIELDS])
-    return T.StructType([T.StructField("app", T.StringType()),
-                         T.StructField("groups", T.ArrayType(group)),
-                         T.StructField("catalog", catalog),
-                         T.StructField("day", T.DateType())])
+def _merged_again(groups: DataFrame) -> DataFrame:
+    """Groups of several batches merged, so that each is there once."""
+    def union(name: str):
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-
-def _state_paths(state_dir: str, base: dt.date | None, deltas: list[dt.date]) -> list[str]:
-    return ([f"{state_dir}/snapshot/day={base.isoformat()}"] if base else []) + [
-        f"{state_dir}/state/day={d.isoformat()}" for d in deltas if base is None or d > base]
-
-
-def _progress(spark: SparkSession, state_dir: str) -> tuple[dt.date | None, list[dt.date]]:
-    """(newest committed snapshot, committed deltas after it), read from the file system."""
-    snaps = committed_days(spark, f"{state_dir}/snapshot")
-    base = snaps[-1] if snaps else None
-    deltas = [d for d in committed_days(spark, f"{state_dir}/state") if base is None or d > base]
-    return base, deltas
-
-
-def _state_log(spark: SparkSession, state_dir: str, schema: T.StructType,
-               paths: list[str]) -> DataFrame | None:
-    if not paths:
-        return None
-    snap = [p for p in paths if "/snapshot/" in p]
-    deltas = [p for p in paths if "/snapshot/" not in p]
-    parts = []
-    if snap:
-        parts.append(spark.read.schema(schema).option("basePath", f"{state_dir}/snapshot")
-                     .parquet(*snap))
-    if deltas:
-        parts.append(spark.read.schema(schema).option("basePath", f"{state_dir}/state")
-                     .parquet(*deltas))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-_NEWEST_STATE_SQL = """
-SELECT app, newest.s.groups AS groups, newest.s.catalog AS catalog FROM (
-  SELECT app, max(struct(day, struct(groups, catalog) AS s)) AS newest
-  FROM state_log GROUP BY app)
-"""
-
-
-def _batch_sql() -> str:
-    """The batch statement. Prior state is matched to the day's apps and the new catalog rows
-    to the new groups by grouping unions on ``app`` rather than by joins: grouping treats a
-    null app as one app, and when the inputs sit in a single partition the whole statement
-    runs without any exchange."""
-    keys = ", ".join(_GROUP_KEYS)
-    fields = ", ".join(_GROUP_FIELDS)
-    collapse_keys = ", ".join(_COLLAPSE_KEYS)
-    collapsed_cols = ", ".join(
-        ["app", "rating", "categories", "size", "size_mb", "installs", "app_type",
-         "price_eur AS price", "content_rating", "genres", "current_ver", "android_ver"])
-    catalog_fields = ", ".join(f"best.r.{c} AS {c}" if c != "size" else "best.r.size_mb AS size"
-                               for c in _CATALOG_FIELDS)
-    row_fields = ", ".join(_CATALOG_FIELDS + ["size_mb"])
-    filled_cols = ", ".join(
-        "CASE WHEN rating IS NULL OR isnan(rating) THEN 0D ELSE rating END AS rating"
-        if c == "rating" else "coalesce(reviews, 0L) AS reviews" if c == "reviews" else c
-        for c in _GROUP_FIELDS)
-    return f"""
-WITH new_groups AS (
-  SELECT app, {keys}, array_sort(collect_set(category)) AS categories,
-         array_sort(collect_set(genres)) AS genres
-  FROM day_rows GROUP BY app, {keys}),
-tagged AS (
-  SELECT app, true AS is_new, array(struct({fields})) AS groups FROM new_groups
-  UNION ALL
-  SELECT app, false AS is_new, groups FROM prior_state),
-touched AS (
-  SELECT app, flatten(collect_list(groups)) AS groups FROM tagged
-  GROUP BY app HAVING max(is_new)),
-all_groups AS (
-  SELECT app, {keys},
-         array_sort(array_distinct(flatten(collect_list(categories)))) AS categories,
-         array_sort(array_distinct(flatten(collect_list(genres)))) AS genres
-  FROM (SELECT app, g.* FROM (SELECT app, explode(groups) AS g FROM touched))
-  GROUP BY app, {keys}),
-filled AS (SELECT app, {filled_cols} FROM all_groups),
-collapsed AS (
-  SELECT {collapsed_cols}, max(reviews) AS reviews, max(last_updated) AS last_updated
-  FROM filled GROUP BY app, {collapse_keys}),
-best AS (
-  SELECT app, min(struct(struct({cat.dedupe_preference_sql()}) AS pref,
-                         struct({row_fields}) AS r)) AS best
-  FROM collapsed GROUP BY app),
-catalog AS (
-  SELECT app, CASE WHEN endswith(best.r.size, 'k') OR endswith(best.r.size, 'M')
-                   THEN struct({catalog_fields}) END AS catalog
-  FROM best),
-state AS (SELECT app, collect_list(struct({fields})) AS groups FROM all_groups GROUP BY app)
-SELECT app, max(groups) AS groups, max(catalog) AS catalog FROM (
-  SELECT app, groups, CAST(NULL AS {{catalog_type}}) AS catalog FROM state
-  UNION ALL
-  SELECT app, CAST(NULL AS {{groups_type}}) AS groups, catalog FROM catalog)
-GROUP BY app
-"""
+    return groups.groupBy(*cat.MERGE_KEYS).agg(union("categories"), union("genres"))
 
 
 def incremental_catalog_merge(spark: SparkSession, listings: DataFrame, state_dir: str,
-                              compact_every: int = 30, stop_after: int | None = None
-                              ) -> DataFrame:
+                              stop_after: int | None = None) -> DataFrame:
     """Bring the stored catalog up to date one scrape day at a time and return it.
 
-    ``stop_after`` ends the run after that many batches (to exercise restarts).
+    ``stop_after`` ends the run after that many batches.
     """
     state_dir = state_dir.rstrip("/")
-    day_schema = stage_listings(spark, listings, state_dir)
-    schema = _state_schema(day_schema)
-    sql = _batch_sql().replace("{catalog_type}", schema["catalog"].dataType.simpleString()) \
-        .replace("{groups_type}", schema["groups"].dataType.simpleString())
-    # Small inputs run each batch in one partition (no shuffles); the state never holds more
-    # than the staged rows' groups, so the staged size bounds it.
-    small = _bytes(spark, [f"{state_dir}/staged"]) < SMALL_BATCH_BYTES
-    base, deltas = _progress(spark, state_dir)
-    last = max([d for d in [base, *deltas] if d is not None], default=None)
-    todo = [d for d in committed_days(spark, f"{state_dir}/staged", each_committed=False)
-            if last is None or d > last]
-    for i, day in enumerate(todo):
-        if stop_after is not None and i >= stop_after:
-            break
-        rows = spark.read.schema(day_schema).parquet(f"{state_dir}/staged/day={day.isoformat()}")
-        (rows.coalesce(1) if small else rows).createOrReplaceTempView("day_rows")
-        log = _state_log(spark, state_dir, schema, _state_paths(state_dir, base, deltas))
-        if log is None:
-            spark.createDataFrame([], schema).drop("day").createOrReplaceTempView("prior_state")
-        else:
-            (log.coalesce(1) if small else log).createOrReplaceTempView("state_log")
-            spark.sql(_NEWEST_STATE_SQL).createOrReplaceTempView("prior_state")
-        spark.sql(sql).write.mode("overwrite").parquet(f"{state_dir}/state/day={day.isoformat()}")
-        deltas.append(day)
-        if len(deltas) >= compact_every:
-            _state_log(spark, state_dir, schema, _state_paths(state_dir, base, deltas)) \
-                .createOrReplaceTempView("state_log")
-            spark.sql(_NEWEST_STATE_SQL).write.mode("overwrite").parquet(
-                f"{state_dir}/snapshot/day={day.isoformat()}")
-            base, deltas = day, []
-    return stored_catalog(spark, state_dir, _state_schema(day_schema))
-
-
-def stored_catalog(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
-    """The stored catalog: the catalog rows of the newest state of every qualifying app."""
-    base, deltas = _progress(spark, state_dir)
-    log = _state_log(spark, state_dir, schema, _state_paths(state_dir, base, deltas))
-    if log is None:
-        raise RuntimeError(f"no committed catalog state under {state_dir}")
-    log.createOrReplaceTempView("state_log")
-    state = spark.sql(_NEWEST_STATE_SQL)
-    return state.where(F.col("catalog").isNotNull()).select(
-        "app", *[F.col(f"catalog.{c}").alias(c) for c in _CATALOG_FIELDS])
+    dated = cat.with_parsed_dates(listings).withColumn("day", utc_day("scraped_at")).drop("scraped_at")
+    states, done = _day_states(dated), _committed(spark, f"{state_dir}/groups/*/*/*")
+    applied = {(batch["day"], batch["state"]) for batch in done}
+    todo = sorted(item for item in states.items() if item not in applied)[:stop_after]
+    last = max((int(batch["batch"]) for batch in done), default=0)
+    if todo:
+        dated.where(F.col("day").isin([day for day, _ in todo])).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{state_dir}/staged")
+    schema = dated.drop("day").schema
+    for last, (day, state) in enumerate(todo, last + 1):
+        rows = spark.read.schema(schema).parquet(f"{state_dir}/staged/day={day}")
+        cat.merge_categories_genres(rows).write.mode("overwrite").parquet(
+            f"{state_dir}/groups/batch={last:08d}/day={day}/state={state}")
+    if not last:
+        return cat.clean_catalog(listings)
+    return _updated_catalog(spark, state_dir, last)
+
+
+def _updated_catalog(spark: SparkSession, state_dir: str, last: int) -> DataFrame:
+    """The stored catalog after batch ``last``, with the apps of newer batches worked out anew."""
+    versions = sorted(int(v["batch"]) for v in _committed(spark, f"{state_dir}/catalog/*"))
+    target = f"{state_dir}/catalog/batch={last:08d}"
+    if last in versions:
+        return spark.read.parquet(target)
+    paths = [f"{state_dir}/groups/batch={b['batch']}" for b in _committed(spark, f"{state_dir}/groups/*/*/*")]
+    groups = spark.read.option("basePath", f"{state_dir}/groups").parquet(*paths)
+    touched = groups.where(F.col("batch") > max(versions, default=0)).select(
+        F.col("app").alias("touched")).distinct()
+    same = F.col("app").eqNullSafe(F.col("touched"))
+    current = cat.catalog_of_merged(_merged_again(groups.join(touched, same, "left_semi")))
+    if versions:
+        former = spark.read.parquet(f"{state_dir}/catalog/batch={versions[-1]:08d}")
+        current = former.join(touched, same, "left_anti").unionByName(current)
+    current.write.mode("overwrite").parquet(target)
+    return spark.read.schema(current.schema).parquet(target)

@@ -7,6 +7,9 @@ uniquely named sub-folder so concurrent or repeated runs never share state by ac
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,3 +46,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return root
+
+
+def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable folder for ``job`` over the tables of ``data_dir``.
+
+    A path with a scheme names the same tables from anywhere; others are made absolute.
+    """
+    where = data_dir.rstrip("/") if re.match(r"\w+:", data_dir) else os.path.abspath(data_dir)
+    return f"{job_folder(spark, job)}/{hashlib.sha1(where.encode()).hexdigest()[:16]}"

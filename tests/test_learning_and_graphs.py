@@ -30,7 +30,7 @@ def test_kmeans_assigns_every_catalog_app(spark, sf0001):
     assert clusters.where(F.col("cluster").isNull()).count() == 0
 
 
-def _brute_force_pairs(sets, threshold, min_words):
+def _brute_force_pairs(sets, threshold):
     by_words = {}
     for rid, words in sets:
         by_words.setdefault(tuple(words), []).append(rid)
@@ -40,8 +40,7 @@ def _brute_force_pairs(sets, threshold, min_words):
         rep = min(ids)
         reps[words] = rep
         pairs |= {(rid, rep, 1.0) for rid in ids if rid != rep}
-    big = [(w, r) for w, r in reps.items() if len(w) >= min_words]
-    for (wa, ra), (wb, rb) in itertools.combinations(big, 2):
+    for (wa, ra), (wb, rb) in itertools.combinations(reps.items(), 2):
         a, b = set(wa), set(wb)
         sim = len(a & b) / len(a | b)
         if sim >= threshold:
@@ -64,10 +63,21 @@ def test_near_duplicates_match_brute_force(spark, sf0001):
     got = {(r.review_id, r.duplicate_of, round(r.similarity, 9))
            for r in similarity.near_duplicate_reviews(rows).collect()}
     want = _brute_force_pairs(
-        [(rid, sorted(set(w))) for rid, w in sets + extra], 0.8, 5)
-    missing = want - got
-    assert not (got - want)
-    assert len(missing) <= 0.05 * max(1, len(want))
+        [(rid, sorted(set(w))) for rid, w in sets + extra], 0.8)
+    assert got == want
+
+
+def test_short_near_duplicates_are_found(spark):
+    rows = spark.createDataFrame([(1, "a b c d"), (2, "a b c d e"), (3, "a b c")],
+                                 f"review_id long, {similarity.TEXT} string")
+    found = similarity.near_duplicate_reviews(rows).collect()
+    assert [(r.review_id, r.duplicate_of, r.similarity) for r in found] == [(2, 1, 0.8)]
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = graph.star_components(chain).collect()
+    assert len(found) == 300 and {r.component for r in found} == {0}
 
 
 def _components(edges, nodes):

@@ -39,12 +39,25 @@ def test_incremental_catalog_resumes_and_equals_full_rebuild(spark, tmp_folder):
     early = incremental.incremental_catalog_merge(spark, listings, tmp_folder, stop_after=2)
     upto_day2 = listings.where(F.col("scraped_at") < F.lit(_ts(3, 0)))
     assert_same_rows(early, [tuple(r) for r in catalog.clean_catalog(upto_day2).collect()])
-    final = incremental.incremental_catalog_merge(spark, listings, tmp_folder, compact_every=3)
+    final = incremental.incremental_catalog_merge(spark, listings, tmp_folder)
     assert_same_rows(final, [tuple(r) for r in catalog.clean_catalog(listings).collect()])
     again = incremental.incremental_catalog_merge(spark, listings, tmp_folder)
     assert_same_rows(again, [tuple(r) for r in catalog.clean_catalog(listings).collect()])
 
 
+def test_incremental_catalog_takes_new_days_and_late_rows(spark, tmp_folder):
+    listings = spark.createDataFrame(LISTING_ROWS, schemas.LISTINGS)
+    stored = listings.where(F.col("scraped_at") < F.lit(_ts(4, 0)))
+    incremental.incremental_catalog_merge(spark, stored, tmp_folder)
+    late = [("Alpha", "GAME", 4.5, 100, "19M", "10+", "Free", "0", "Everyone", "New", "January 7, 2018",
+             "1.0", "4.0 and up", _ts(1)),
+            ("Echo", "GAME", 4.5, 1, "1M", "10+", "Free", "0", "Everyone", "New", "January 7, 2018",
+             "1.0", "4.0 and up", _ts(2))]
+    grown = listings.unionByName(spark.createDataFrame(late, schemas.LISTINGS))
+    final = incremental.incremental_catalog_merge(spark, grown, tmp_folder)
+    assert_same_rows(final, [tuple(r) for r in catalog.clean_catalog(grown).collect()])
+
+
 def _reviews(rows):
     return [(rid, app, text, "Positive", pol, "0.5", _ts(d, 1), _ts(d, h))
             for rid, app, text, pol, d, h in rows]
