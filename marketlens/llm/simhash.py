@@ -4,12 +4,16 @@ A text's fingerprint has 64 bits. Each run of three words is hashed, and a bit o
 fingerprint is set if it is set in over half of these hashes. Similar texts get fingerprints
 that differ in few bits.
 
-All pairs of fingerprints within a few bits of each other are found with a vantage-point tree.
-Each node of the tree holds a fingerprint, the vantage point, and a radius that halves the
-fingerprints by their distance from it. Two fingerprints that differ in at most ``max_bits``
-bits have distances to any vantage point that differ by no more than that, so fingerprints
-inside the radius but within ``max_bits`` of it also go to the outer branch. Every close pair
-then meets in some leaf, whatever the tree: it is fitted on a sample, which sets only the cost.
+All pairs of fingerprints within a few bits of each other are found with vantage-point trees.
+Each node of a tree holds a fingerprint, the vantage point, and a radius that halves the
+fingerprints by their distance from it. Two fingerprints that differ in at most ``slack`` bits
+have distances to any vantage point that differ by no more than that, so fingerprints inside
+the radius but within ``slack`` of it also go to the outer branch. Every close pair then meets
+in some leaf, whatever the tree: it is fitted on a sample, which sets only the cost.
+
+Over all 64 bits, random fingerprints lie so near to every radius that many go both ways. So the
+bits are divided into parts with a tree for each. Of four parts, one has no differing bit if there
+are three in all; in that part's tree the slack is 0, and no fingerprint goes both ways.
 
 Leaves are compared in blocks of bounded size, also if one leaf holds many fingerprints. Equal
 fingerprints are reduced to one before the search. A block returns one link for each member at
@@ -35,6 +39,8 @@ from marketlens.operators.graph import star_components
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+PARTS = 4
+LEAF_ROWS = 1 << 12
 BLOCK_ROWS = 1 << 16
 COMPARED_AT_ONCE = 1 << 22
 MAX_DEPTH = 14
@@ -96,10 +102,14 @@ def distances(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 class VantageTree:
-    """A complete vantage-point tree whose nodes are numbered as in a heap, from 1."""
+    """A complete vantage-point tree whose nodes are numbered as in a heap, from 1.
+
+    Only the bits of ``mask`` count. Codes that differ in at most ``slack`` of them share a leaf.
+    """
 
-    def __init__(self, sample: np.ndarray, depth: int, max_bits: int):
-        self.depth, self.max_bits = depth, max_bits
+    def __init__(self, sample: np.ndarray, depth: int, slack: int, mask: int = -1):
+        self.depth, self.slack, self.mask = depth, slack, np.int64(mask)
+        sample = sample & self.mask
         self.points = np.zeros(1 << depth, dtype=np.int64)
         self.radii = np.zeros(1 << depth, dtype=np.int64)
         members = {1: sample}
@@ -114,15 +124,23 @@ class VantageTree:
 
     def leaves(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``codes`` and a leaf for each; a position comes once for each leaf."""
+        codes = codes & self.mask
         at, node = np.arange(len(codes)), np.ones(len(codes), dtype=np.int64)
         for _ in range(self.depth):
             away = distances(codes[at], self.points[node]).astype(np.int64)
             outer = away > self.radii[node]
-            near = ~outer & (away > self.radii[node] - self.max_bits)
+            near = ~outer & (away > self.radii[node] - self.slack)
             at, node = np.append(at, at[near]), np.append(2 * node + outer, 2 * node[near] + 1)
         return at, node
 
 
+def vantage_trees(sample: np.ndarray, depth: int, max_bits: int) -> list[VantageTree]:
+    """A tree for each part of the bits; codes within ``max_bits`` bits share a leaf in one."""
+    bits = np.arange(64).reshape(PARTS, -1)
+    masks = np.bitwise_or.reduce(np.uint64(1) << bits.astype(np.uint64), axis=1).view(np.int64)
+    return [VantageTree(sample, depth, max_bits // PARTS, mask) for mask in masks]
+
+
 def close_codes(codes: np.ndarray, blocks: np.ndarray, vantage: int, max_bits: int) -> np.ndarray:
     """A label for each of ``codes``: the position of the first one it is linked with.
 
@@ -151,16 +169,19 @@ def close_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     Not every close pair is a link of its own, but it is connected by links.
     """
     total = codes.count()
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, total) / BLOCK_ROWS))))
+    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, total) / LEAF_ROWS))))
     share = min(1.0, SAMPLE_PER_LEAF * 2.0 ** depth / max(1, total))
     sample = codes.sample(share, seed=SEED).toPandas()["code"].to_numpy(np.int64) if depth else []
-    tree = VantageTree(np.sort(np.array(sample, dtype=np.int64)), depth, max_bits)
+    sample = np.random.default_rng(SEED).permutation(np.sort(np.array(sample, dtype=np.int64)))
+    trees = vantage_trees(sample, depth, max_bits) if depth else [VantageTree(sample, 0, max_bits)]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch["code"].to_numpy(zero_copy_only=False)
-            at, leaf = tree.leaves(own)
-            yield pa.record_batch([pa.array(leaf), pa.array(own[at])], names=["leaf", "code"])
+            for part, tree in enumerate(trees):
+                at, leaf = tree.leaves(own)
+                yield pa.record_batch([pa.array(leaf * len(trees) + part), pa.array(own[at])],
+                                      names=["leaf", "code"])
 
     def compare(table: pa.Table) -> pa.Table:
         own = table["code"].to_numpy()
