@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from marketlens import session
 from marketlens.functions import parsing
+from marketlens.functions.time import utc_instant
+from marketlens.operators import app_updates
 from marketlens.operators import catalog as cat
 from marketlens.operators import catalog_reports as reports
 from marketlens.operators import listing_history as hist
 from marketlens.operators import ordered
 from marketlens.operators import review_reports as rrep
 from marketlens.operators import graph, learning, quality, similarity, sketches
-from marketlens.plans import incremental, ingest, publish
+from marketlens.plans import history, incremental, ingest, publish
 from marketlens.sources import exports, sinks
 from marketlens.operators import relational as rel
 from marketlens.operators import sentiment as sen
@@ -362,8 +364,31 @@ def category_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version history of each app's tracked listing attributes."""
-    return hist.listing_history_scd2(_listings(spark, data_dir))
+    """Version history of each app's tracked listing attributes, stored and merged into."""
+    return history.maintain_listing_history(spark, _listings(spark, data_dir), session.state_folder(
+        spark, "listing_history_scd2", data_dir))
+
+
+def rating_trend_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's rating at each scrape with its change, to spot sudden drops."""
+    return app_updates.rating_trend_by_app(_listings(spark, data_dir))
+
+
+def catalog_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps that the scrapes since 1 May 2018 added to the catalog, removed or changed."""
+    listings = _listings(spark, data_dir)
+    old = listings.where(F.col("scraped_at") < utc_instant(2018, 5, 1))
+    return app_updates.catalog_diff(cat.clean_catalog(old), cat.clean_catalog(listings))
+
+
+def review_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, the time from a review to the next update, to see how fast developers react."""
+    return app_updates.review_response_latency(_reviews(spark, data_dir), _listings(spark, data_dir))
+
+
+def update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review polarity before and after each app update, to see if it pleased its users."""
+    return app_updates.update_impact(_reviews(spark, data_dir), _listings(spark, data_dir))
 
 
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +482,12 @@ def publish_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.row_counts(spark, datasets, root)
 
 
+def describe_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the batch job's three outputs, with row and null counts; writes nothing."""
+    return publish.describe_outputs(publish.named_outputs(_listings(spark, data_dir),
+                                                          _reviews(spark, data_dir)))
+
+
 def marketplace_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job: best apps, enriched catalog and genre metrics, published."""
     root = session.state_folder(spark, "marketplace_publish", data_dir)

@@ -118,13 +118,18 @@ def category_migration(listings: DataFrame) -> DataFrame:
         "app", "categories", F.col("_first.category").alias("first_category"))
 
 
-def listing_history_scd2(listings: DataFrame) -> DataFrame:
+def tracked_snapshots(listings: DataFrame) -> DataFrame:
+    """Tracked attributes per app and scrape time: of several rows, the smallest values."""
+    preference = [p for c in TRACKED_COLUMNS for p in (F.col(c).isNotNull(), F.col(c))]
+    return keep_first_by(named(listings), ["app", "scraped_at"], preference, TRACKED_COLUMNS).select(
+        "app", "scraped_at", *TRACKED_COLUMNS)
+
+
+def versions(snapshots: DataFrame) -> DataFrame:
     """Type-2 history of tracked listing attributes: one row per version of an app, with
     ``valid_from``, ``valid_to`` (next version's start, null for the current one) and
-    ``is_current``. Per scrape time only the row with the smallest tracked values counts."""
-    preference = [p for c in TRACKED_COLUMNS for p in (F.col(c).isNotNull(), F.col(c))]
-    snaps = keep_first_by(named(listings), ["app", "scraped_at"], preference, TRACKED_COLUMNS)
-    with_prev = previous_in_time(snaps, ["app"], "scraped_at", ["scraped_at", *TRACKED_COLUMNS],
+    ``is_current``. ``snapshots`` has one row per app and scrape time."""
+    with_prev = previous_in_time(snapshots, ["app"], "scraped_at", ["scraped_at", *TRACKED_COLUMNS],
                                  prefix="_p_")
     changed = F.col("_p_scraped_at").isNull()
     for c in TRACKED_COLUMNS:

@@ -24,7 +24,7 @@ from marketlens.functions.time import utc_day
 from marketlens.operators import catalog as cat
 
 
-def _committed(spark: SparkSession, pattern: str) -> list[dict[str, str]]:
+def committed(spark: SparkSession, pattern: str) -> list[dict[str, str]]:
     """The folders that match ``pattern`` and that Spark committed, as their name=value parts."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
@@ -33,7 +33,7 @@ def _committed(spark: SparkSession, pattern: str) -> list[dict[str, str]]:
             for status in found or []]
 
 
-def _day_states(rows: DataFrame) -> dict[str, str]:
+def day_states(rows: DataFrame) -> dict[str, str]:
     """Each day's row count and checksum."""
     columns = [F.col(name) for name in rows.columns if name != "day"]
     states = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.sum(
@@ -57,7 +57,7 @@ def incremental_catalog_merge(spark: SparkSession, listings: DataFrame, state_di
     """
     state_dir = state_dir.rstrip("/")
     dated = cat.with_parsed_dates(listings).withColumn("day", utc_day("scraped_at")).drop("scraped_at")
-    states, done = _day_states(dated), _committed(spark, f"{state_dir}/groups/*/*/*")
+    states, done = day_states(dated), committed(spark, f"{state_dir}/groups/*/*/*")
     applied = {(batch["day"], batch["state"]) for batch in done}
     todo = sorted(item for item in states.items() if item not in applied)[:stop_after]
     last = max((int(batch["batch"]) for batch in done), default=0)
@@ -76,11 +76,11 @@ def incremental_catalog_merge(spark: SparkSession, listings: DataFrame, state_di
 
 def _updated_catalog(spark: SparkSession, state_dir: str, last: int) -> DataFrame:
     """The stored catalog after batch ``last``, with the apps of newer batches worked out anew."""
-    versions = sorted(int(v["batch"]) for v in _committed(spark, f"{state_dir}/catalog/*"))
+    versions = sorted(int(v["batch"]) for v in committed(spark, f"{state_dir}/catalog/*"))
     target = f"{state_dir}/catalog/batch={last:08d}"
     if last in versions:
         return spark.read.parquet(target)
-    paths = [f"{state_dir}/groups/batch={b['batch']}" for b in _committed(spark, f"{state_dir}/groups/*/*/*")]
+    paths = [f"{state_dir}/groups/batch={b['batch']}" for b in committed(spark, f"{state_dir}/groups/*/*/*")]
     groups = spark.read.option("basePath", f"{state_dir}/groups").parquet(*paths)
     touched = groups.where(F.col("batch") > max(versions, default=0)).select(
         F.col("app").alias("touched")).distinct()

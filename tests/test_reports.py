@@ -3,6 +3,7 @@
 import pytest
 
 from marketlens import jobs
+from marketlens.operators import app_updates as au
 from marketlens.operators import catalog_reports as cr
 from marketlens.operators import listing_history as lh
 from marketlens.operators import review_reports as rr
@@ -40,6 +41,10 @@ CASES = {
     "listing_history_scd2": lh.LISTING_HISTORY_SCD2_SQL,
     "price_change_history": lh.PRICE_CHANGE_HISTORY_SQL,
     "category_share_trend": lh.CATEGORY_SHARE_TREND_SQL,
+    "rating_trend_by_app": au.RATING_TREND_BY_APP_SQL,
+    "catalog_release_diff": au.CATALOG_RELEASE_DIFF_SQL,
+    "review_response_latency": au.REVIEW_RESPONSE_LATENCY_SQL,
+    "update_impact": au.UPDATE_IMPACT_SQL,
     "orphan_reviews": lh.ORPHAN_REVIEWS_SQL,
     "apps_without_reviews": lh.APPS_WITHOUT_REVIEWS_SQL,
 }
