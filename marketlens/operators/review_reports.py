@@ -154,42 +154,47 @@ def delay_percentiles(first: DataFrame, fractions=(0.5, 0.9, 0.99),
     Exact percentiles usually need every value of a group in one place. Here they take two
     passes instead: (1) count delays per (group, bucket of ``bucket_seconds``) and find, from
     running counts over the small bucket table, the bucket holding each target rank; (2)
-    rank only the delays inside those buckets. The overall group ``ALL`` is derived from the
-    same rows.
+    count the delays inside those buckets by value, at most one row per microsecond. The
+    counts of the overall group ``ALL`` are sums of the labels' counts.
     """
-    dated = first.where(F.col("posted_at").isNotNull()).select(
-        "sentiment", seconds_between("posted_at", "received_at").alias("delay"))
     # A non-null group key: "V" + label, "N" for a null label, "A" for the overall group.
     label_key = F.when(F.col("sentiment").isNull(), F.lit("N")).otherwise(
         F.concat(F.lit("V"), F.col("sentiment")))
-    rows = dated.select(label_key.alias("_g"), "delay").unionByName(
-        dated.select(F.lit("A").alias("_g"), "delay"))
-    rows = rows.withColumn("bucket", F.floor(F.col("delay") / F.lit(bucket_seconds)))
-    counts = rows.groupBy("_g", "bucket").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("_g").orderBy("bucket")
-    counts = (counts.withColumn("_upto", F.sum("_c").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_n", F.sum("_c").over(Window.partitionBy("_g"))))
-    targets = None
-    for i, f in enumerate(fractions):
-        rank = F.ceil(F.lit(f) * F.col("_n")).cast("bigint")
-        t = counts.where((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank))
-        t = t.select("_g", "bucket", "_n", F.lit(i).alias("_i"),
-                     (rank - (F.col("_upto") - F.col("_c"))).alias("_r"))
-        targets = t if targets is None else targets.unionByName(t)
-    inside = rows.join(targets.select("_g", "bucket").distinct(), ["_g", "bucket"])
-    ranked = inside.withColumn("_pos", F.row_number().over(
+    delay = seconds_between("posted_at", "received_at")
+    dated = first.where(F.col("posted_at").isNotNull()).select(
+        label_key.alias("_g"), F.floor(delay / F.lit(bucket_seconds)).alias("bucket"),
+        delay.alias("delay"))
+    own_and_all = F.explode(F.array("_g", F.lit("A"))).alias("_g")
+    counts = (dated.groupBy("_g", "bucket").agg(F.count(F.lit(1)).alias("_c"))
+              .select(own_and_all, "bucket", "_c")
+              .groupBy("_g", "bucket").agg(F.sum("_c").alias("_c")))
+    group = Window.partitionBy("_g")
+    counts = counts.select(
+        "_g", "bucket", "_c", F.sum("_c").over(group).alias("_n"),
+        (F.sum("_c").over(group.orderBy("bucket")) - F.col("_c")).alias("_before"))
+    # The target ranks, counted from the start of the bucket.
+    ranks = F.array(*(F.ceil(F.lit(f) * F.col("_n")).cast("bigint") - F.col("_before")
+                      for f in fractions))
+    targets = counts.withColumn("_ranks", ranks).where(
+        F.exists("_ranks", lambda r: (r > 0) & (r <= F.col("_c")))
+    ).select("_g", "bucket", "_n", "_ranks")
+    values = dated.select(own_and_all, "bucket", "delay").join(targets, ["_g", "bucket"]).groupBy(
+        "_g", "bucket", "delay").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"),
+                                     F.first("_ranks").alias("_ranks"))
+    placed = values.withColumn("_upto", F.sum("_c").over(
         Window.partitionBy("_g", "bucket").orderBy("delay")))
-    picked = ranked.join(targets, ["_g", "bucket"]).where(F.col("_pos") == F.col("_r"))
-    names = ["p50", "p90", "p99"]
-    out = picked.groupBy("_g").agg(
-        F.first("_n").alias("reviews"),
-        *[F.max(F.when(F.col("_i") == i, F.col("delay"))).alias(names[i])
-          for i in range(len(fractions))])
+    names = ["p50", "p90", "p99"][:len(fractions)]
+
+    def value_at(i: int) -> Column:
+        rank = F.col("_ranks")[i]
+        here = (rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_c"))
+        return F.max(F.when(here, F.col("delay"))).alias(names[i])
+
+    out = placed.groupBy("_g").agg(F.first("_n").alias("reviews"), *map(value_at, range(len(names))))
     sentiment = (F.when(F.col("_g") == "A", F.lit("ALL"))
                  .when(F.col("_g") == "N", F.lit(None).cast("string"))
                  .otherwise(F.expr("substring(_g, 2)")))
-    return out.select(sentiment.alias("sentiment"), "reviews", *names[:len(fractions)])
+    return out.select(sentiment.alias("sentiment"), "reviews", *names)
 
 
 # Reference SQL (DuckDB) over a ``user_reviews`` view, used by the tests.

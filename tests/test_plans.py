@@ -36,6 +36,11 @@ def test_genre_metrics_never_joins_review_rows(spark, sf001):
     assert "partial_count(1)" in plan and "Python" not in plan
 
 
+def test_delay_percentiles_read_reviews_in_two_passes(spark, sf001):
+    # Each pass picks first copies, which reads the table twice.
+    assert _plan(jobs.arrival_delay_percentiles(spark, sf001)).count("FileScan parquet") <= 4
+
+
 def test_results_do_not_depend_on_order_or_partitions(spark, sf001):
     listings = tables.listings(spark, sf001)
     reviews = tables.user_reviews(spark, sf001)
