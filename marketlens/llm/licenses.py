@@ -6,8 +6,9 @@ the rarest words of each template; every place of such a word, less its place in
 says where the template would begin. There the other words are compared, place by place. A
 template is found where words with enough of its rarity agree and its key phrase stands whole.
 
-A phrase that is its own key must stand whole, so all of its places are found from its rarest
-word alone.
+A text that is its own key must stand whole, so all of its places are found from its rarest word
+alone. Phrases are such texts, and so are the short references by which a document names its
+license without quoting it. A reference inside a notice of the same license is part of that notice.
 """
 
 from __future__ import annotations
@@ -63,6 +64,26 @@ NOTICES = (
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license",
              "mozilla public license"),
 )
+#: Short references to the licenses above.
+REFERENCES = tuple(Template(label, text, text) for label, text in (
+    ("apache-2.0", "apache license version 2 0"),
+    ("apache-2.0", "apache license 2 0"),
+    ("apache-2.0", "apache 2 0 license"),
+    ("bsd", "bsd license"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("cc-by-nc", "cc by nc"),
+    ("cc-by-sa", "cc by sa"),
+    ("gpl-3", "general public license version 3"),
+    ("gpl-3", "general public license v3"),
+    ("gpl-3", "gpl v3"),
+    ("gpl-3", "gplv3"),
+    ("lgpl", "lgpl"),
+    ("mit", "mit license"),
+    ("mpl-2.0", "mozilla public license version 2 0"),
+    ("mpl-2.0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license 2 0"),
+))
 
 
 class TemplateIndex:
@@ -78,7 +99,7 @@ class TemplateIndex:
             total = sum(rarity[w] for w in words)
             self.templates.append((template, words, at, key, total))
             rarest = sorted(set(words), key=lambda w: (-rarity[w], w))
-            for word in rarest[:1 if template.is_phrase else ANCHORS]:
+            for word in rarest[:1 if key == words else ANCHORS]:
                 self.postings[word] += [(number, i) for i, w in enumerate(words) if w == word]
         self.anchors = frozenset(self.postings)
 
@@ -98,7 +119,18 @@ class TemplateIndex:
             share = 1.0 if template.is_phrase else min(1.0, agreed / total)
             if share >= LEAST_SHARE:
                 found.append((template.label, template.is_phrase, start, len(wanted), share))
-        return found
+        return without_inner(found)
+
+
+def without_inner(found: list[tuple[str, bool, int, int, float]]) -> list[tuple[str, bool, int, int, float]]:
+    """``found`` by place, without what lies inside a longer find of the same label."""
+    outer, ends = [], {}
+    for item in sorted(found, key=lambda f: (f[2], -f[3], f[0])):
+        label, _, start, size, _ = item
+        if start + size > ends.get(label, start):
+            ends[label] = start + size
+            outer.append(item)
+    return outer
 
 
 def word_rarity(docs: DataFrame, words: frozenset[bytes]) -> dict[bytes, float]:
@@ -119,7 +151,7 @@ def word_rarity(docs: DataFrame, words: frozenset[bytes]) -> dict[bytes, float]:
     return {word: math.log((total + 2) / (counts.get(word, 0) + 1)) for word in words}
 
 
-def licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES) -> DataFrame:
+def licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + REFERENCES) -> DataFrame:
     """(doc_id, n_words, found) for each row of ``docs`` (doc_id, text).
 
     ``found`` lists label, is_phrase, start and n_words (in words from 0) and share, the part of
