@@ -42,12 +42,23 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: What may stand between the lines of a key: white space, escaped line ends, quotes, line marks.
+_BREAK = r"""(?:[\s"'+/,>#*|]|-(?!-)|\\+[nrt])*+"""
+#: A private key from its heading to its END line. Where that is missing, as in a text that was cut
+#: off, the key ends with its base64 lines, of which only the last may be short. The quantifiers
+#: are possessive, so long keys need neither backtracking nor a deep stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:(?!-----)[\s\S])*+-{5,}+END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:{_BREAK}(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{{16,}}+))*+"
+    rf"""(?:{_BREAK}[A-Za-z0-9+/]++(?:=++|(?=\x20*+(?:[\r\n"'\\]|$))))?+)""")
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
          r"([A-Za-z0-9+/_.=-]+)", group=2, least=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}", hint="AKIA"),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hint="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2, hint="PRIVATE KEY-----"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}", hint="eyJ"),
     Rule("login_url", r"\b[a-z][a-z0-9+.-]{1,15}://[^\s:/@]{1,64}:[^\s:/@]{3,128}@", hint="://"),
 )
