@@ -2,17 +2,21 @@
 
 Listing rows enter the catalog only through the rows of ``merge_categories_genres``, whose sets
 can be merged again in any order. So a batch reduces one day's listings to such rows and adds
-them to a log, and neither late rows nor a day that comes twice change the result:
+them to a log, and neither late rows nor a day that comes twice change the result. Then it works
+out the day's apps from all of their groups, and upserts them into the stored catalog:
 
     staged/day=<d>                         the listings, by UTC scrape day
     groups/batch=<n>/day=<d>/state=<s>     one row per app and group of that day
-    catalog/batch=<n>                      the catalog after batch n
+    upserts/batch=<n>                      one row per app of that day; ``listed`` is false for
+                                           apps that don't qualify for the catalog
+
+The stored catalog is the newest row of each app, where that is listed. So a batch writes only the
+apps that it touches, and ``stored_catalog`` shows every day that was applied, even after a run
+that was lost midway.
 
 ``state`` is the day's row count and checksum. Each run compares them with the listings and
-stages and applies the days that are new or have changed. At its end the run works out the apps
-that its batches touched from their groups, and puts them in place of their former rows; apps
-that no longer qualify go. A folder counts once Spark has committed it, so a stopped run resumes
-after its last batch, and a half-written folder is written again.
+stages and applies the days that are new or have changed. A folder counts once Spark has committed
+it, so a stopped run resumes after its last batch, and a half-written folder is written again.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.time import utc_day
 from marketlens.operators import catalog as cat
+from marketlens.schemas import CATALOG_COLUMNS
 
 
 def committed(spark: SparkSession, pattern: str) -> list[dict[str, str]]:
@@ -65,29 +70,40 @@ def incremental_catalog_merge(spark: SparkSession, listings: DataFrame, state_di
         dated.where(F.col("day").isin([day for day, _ in todo])).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{state_dir}/staged")
     schema = dated.drop("day").schema
+    paths = [f"{state_dir}/groups/batch={batch['batch']}" for batch in done]
+    upserted = max((int(v["batch"]) for v in committed(spark, f"{state_dir}/upserts/*")), default=0)
+    if upserted < last:
+        _upsert(spark, state_dir, paths, upserted, last)
     for last, (day, state) in enumerate(todo, last + 1):
         rows = spark.read.schema(schema).parquet(f"{state_dir}/staged/day={day}")
+        paths.append(f"{state_dir}/groups/batch={last:08d}")
         cat.merge_categories_genres(rows).write.mode("overwrite").parquet(
-            f"{state_dir}/groups/batch={last:08d}/day={day}/state={state}")
-    if not last:
-        return cat.clean_catalog(listings)
-    return _updated_catalog(spark, state_dir, last)
-
-
-def _updated_catalog(spark: SparkSession, state_dir: str, last: int) -> DataFrame:
-    """The stored catalog after batch ``last``, with the apps of newer batches worked out anew."""
-    versions = sorted(int(v["batch"]) for v in committed(spark, f"{state_dir}/catalog/*"))
-    target = f"{state_dir}/catalog/batch={last:08d}"
-    if last in versions:
-        return spark.read.parquet(target)
-    paths = [f"{state_dir}/groups/batch={b['batch']}" for b in committed(spark, f"{state_dir}/groups/*/*/*")]
+            f"{paths[-1]}/day={day}/state={state}")
+        _upsert(spark, state_dir, paths, last - 1, last)
+    return stored_catalog(spark, state_dir) if last else cat.clean_catalog(listings)
+
+
+def _upsert(spark: SparkSession, state_dir: str, paths: list[str], since: int, last: int) -> None:
+    """Store the catalog rows of all apps in the batches after ``since``, as batch ``last``.
+
+    ``paths`` are the groups of all batches up to ``last``. Only those apps' groups are merged.
+    """
     groups = spark.read.option("basePath", f"{state_dir}/groups").parquet(*paths)
-    touched = groups.where(F.col("batch") > max(versions, default=0)).select(
-        F.col("app").alias("touched")).distinct()
+    recent = [path for path in paths if int(path.rsplit("=", 1)[1]) > since]
+    touched = spark.read.parquet(*recent).select(F.col("app").alias("touched")).distinct()
     same = F.col("app").eqNullSafe(F.col("touched"))
     current = cat.catalog_of_merged(_merged_again(groups.join(touched, same, "left_semi")))
-    if versions:
-        former = spark.read.parquet(f"{state_dir}/catalog/batch={versions[-1]:08d}")
-        current = former.join(touched, same, "left_anti").unionByName(current)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.schema(current.schema).parquet(target)
+    rows = touched.join(current.withColumn("listed", F.lit(True)), same, "left")
+    rows.select(F.col("touched").alias("app"), *(c for c in CATALOG_COLUMNS if c != "app"),
+                F.coalesce("listed", F.lit(False)).alias("listed")).write.mode("overwrite").parquet(
+        f"{state_dir}/upserts/batch={last:08d}")
+
+
+def stored_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The catalog after the last batch that was applied; there must be one."""
+    state_dir = state_dir.rstrip("/")
+    paths = [f"{state_dir}/upserts/batch={v['batch']}" for v in committed(spark, f"{state_dir}/upserts/*")]
+    rows = spark.read.option("basePath", f"{state_dir}/upserts").parquet(*paths)
+    newest = rows.groupBy("app").agg(F.max_by(F.struct(
+        *(c for c in rows.columns if c not in ("app", "batch"))), "batch").alias("row"))
+    return newest.where("row.listed").select("app", "row.*").select(*CATALOG_COLUMNS)

@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -58,6 +59,32 @@ def test_incremental_catalog_takes_new_days_and_late_rows(spark, tmp_folder):
     assert_same_rows(final, [tuple(r) for r in catalog.clean_catalog(grown).collect()])
 
 
+@pytest.mark.parametrize("step", ["merge_categories_genres", "catalog_of_merged"])
+def test_stored_catalog_shows_all_days_before_a_failure(spark, tmp_folder, monkeypatch, step):
+    # On day 3 Bravo leaves the catalog, because its preferred listing has no known size.
+    gone = ("Bravo", "TOOLS", 4.0, 90, "Varies with device", "1+", "Paid", "$4.99", "Everyone", "Tools",
+            "March 1, 2018", "2.0", "4.1 and up", _ts(3))
+    listings = spark.createDataFrame([*LISTING_ROWS, gone], schemas.LISTINGS)
+    done, original = [], getattr(catalog, step)
+
+    def failing(rows):
+        if len(done) == 3:
+            raise RuntimeError("lost")
+        done.append(rows)
+        return original(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, step, failing)
+        with pytest.raises(RuntimeError, match="lost"):
+            incremental.incremental_catalog_merge(spark, listings, tmp_folder)
+    stored = incremental.stored_catalog(spark, tmp_folder)
+    upto_day3 = listings.where(F.col("scraped_at") < F.lit(_ts(4, 0)))
+    assert "Bravo" not in {r.app for r in stored.collect()}
+    assert_same_rows(stored, [tuple(r) for r in catalog.clean_catalog(upto_day3).collect()])
+    final = incremental.incremental_catalog_merge(spark, listings, tmp_folder)
+    assert_same_rows(final, [tuple(r) for r in catalog.clean_catalog(listings).collect()])
+
+
 def _reviews(rows):
     return [(rid, app, text, "Positive", pol, "0.5", _ts(d, 1), _ts(d, h))
             for rid, app, text, pol, d, h in rows]
