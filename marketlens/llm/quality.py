@@ -193,7 +193,7 @@ def train(values: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Add
         F.min("quality").alias("quality"), F.max("quality").alias("most")
     ).where(F.col("quality") == F.col("most"))
     rows = (values.where(~held_out()).join(known, "doc_id").select("features", "quality")
-            .orderBy(F.xxhash64("features", "quality")).limit(max_rows).toPandas())
+            .orderBy(F.xxhash64("doc_id"), F.xxhash64("features")).limit(max_rows).toPandas())
     shape = len(rows), len(FEATURES)
     return fit(np.array(rows["features"].tolist(), float).reshape(shape),
                rows["quality"].to_numpy(float))
