@@ -223,13 +223,18 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def one_of_each(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs``, with all columns, less all but one of each near-duplicate group.
 
-    The row with the smallest doc_id stays. Rows without a doc_id stay unless another such row
-    has the same text.
+    The row with the smallest doc_id stays, of several such rows any one. Rows without a doc_id
+    come last. The rows are stored with a number each, so that rows with the same doc_id, or with
+    none, are told apart.
     """
-    least = near_duplicates(docs, max_bits).where(F.col("doc_id") == F.col("component_id"))
-    kept = docs.join(least.select("doc_id").distinct(), "doc_id", "left_semi")
-    unnamed = docs.where(F.col("doc_id").isNull())
-    return kept.unionByName(unnamed).dropDuplicates(["doc_id", "text"])
+    rows = stored(docs.select(
+        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"),
+        F.monotonically_increasing_id().alias("row_id")), "numbered")
+    ranked = rows.select(F.struct(
+        F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "row_id"
+    ).alias("doc_id"), F.col("row.text").alias("text"))
+    least = near_duplicates(ranked, max_bits).where(F.col("doc_id") == F.col("component_id"))
+    return rows.join(least.select("doc_id.row_id"), "row_id", "left_semi").select("row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
