@@ -5,9 +5,9 @@ value that halves its weight, or divides it in the ratio of the shards that each
 So neighbouring rows, such as those of one language and a similar length, share a shard.
 
 Every split is found from sums of weights per bucket, all parts of one level at once. Buckets
-that the cut falls into are divided further: by a hash of the content, which keeps equal
-contents together where it can, and then by a hash of the row, so that no value or content is
-too heavy to be split. The driver sees only these sums, a few thousand for each part.
+that the cut falls into are divided further, by a hash of the content and then by more bits of it,
+so that the cut passes between contents. Only a content too heavy for one side is divided by a hash
+of the row. The driver sees only these sums, a few thousand for each part.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import read, stored
 
 BUCKETS = 1024
+#: A content is divided only if it holds more than this part of a shard's weight.
+HEAVY = 0.01
 
 
 def _cut(sums: dict[int, float], goal: float) -> tuple[int, float]:
@@ -81,6 +83,7 @@ def shard_rows(rows: DataFrame, axes: dict[str, Column], weight: Column, content
         F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("row"),
         F.array(*buckets).alias("axes"), weight.cast("double").alias("weight"),
         F.pmod(F.xxhash64(content), F.lit(BUCKETS)).cast("int").alias("content"),
+        F.pmod(F.shiftright(F.xxhash64(content), 10), F.lit(4 * BUCKETS)).cast("int").alias("detail"),
         F.monotonically_increasing_id().alias("row_id")), "sharding")
     if shards is None:
         total = placed.agg(F.sum("weight")).first()[0] or 0
@@ -92,7 +95,7 @@ def shard_rows(rows: DataFrame, axes: dict[str, Column], weight: Column, content
                         F.col("axis"), F.col("bucket"))
         if not by_axis:
             break
-        axis, first, second, third, goals = {}, {}, {}, {}, {}
+        axis, first, second, third, fourth, heavy, goals = {}, {}, {}, {}, {}, {}, {}
         for shard, sums in by_axis.items():
             axis[shard] = max(sorted(sums), key=lambda a: max(sums[a]) - min(sums[a]))
             own_sums = sums[axis[shard]]
@@ -104,16 +107,27 @@ def shard_rows(rows: DataFrame, axes: dict[str, Column], weight: Column, content
             second[shard], goals[shard] = _cut(sums, goals[shard])
         inside = _joined(placed, {"axis": axis, "first": first, "second": second}).where(
             (value == F.col("first")) & (F.col("content") == F.col("second")))
-        for shard, sums in _sums(inside, own).items():
-            third[shard] = _last_cut(sums, goals[shard])
+        for shard, sums in _sums(inside, F.col("detail")).items():
+            third[shard], goals[shard] = _cut(sums, goals[shard])
+            size = sums[third[shard]]
+            fourth[shard] = 4 * BUCKETS if 2 * goals[shard] >= size else -1
+            if size > HEAVY * sum(by_axis[shard][axis[shard]].values()) / parts[shard]:
+                heavy[shard] = third[shard]
+        if heavy:
+            inside = _joined(placed, {"third": heavy, "axis": axis, "first": first, "second": second}).where(
+                (value == F.col("first")) & (F.col("content") == F.col("second"))
+                & (F.col("detail") == F.col("third")))
+            for shard, sums in _sums(inside, own).items():
+                fourth[shard] = _last_cut(sums, goals[shard])
 
         step = {shard: parts[shard] // 2 for shard in axis}
-        after = (F.struct(value.alias("a"), F.col("content").alias("b"), own.alias("c"))
+        after = (F.struct(value.alias("a"), F.col("content").alias("b"),
+                          F.col("detail").alias("c"), own.alias("d"))
                  > F.struct(F.col("first").alias("a"), F.col("second").alias("b"),
-                            F.col("third").alias("c")))
+                            F.col("third").alias("c"), F.col("fourth").alias("d")))
         placed = _joined(placed, {"axis": axis, "first": first, "second": second, "third": third,
-                                  "step": step}).select(
-            "row", "axes", "weight", "content", "row_id",
+                                  "fourth": fourth, "step": step}).select(
+            "row", "axes", "weight", "content", "detail", "row_id",
             (F.col("shard") + F.when(after, F.col("step")).otherwise(0)).alias("shard"))
         parts = {s: n for shard, count in parts.items() for s, n in (
             ((shard, count // 2), (shard + count // 2, count - count // 2)) if count > 1
