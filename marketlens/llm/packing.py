@@ -15,21 +15,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.batches import slices
 from marketlens.llm.tables import read, stored
 from marketlens.llm.tokens import ID, TextEncoder, WordEncoder
 
 LENGTH = 4096
 SEPARATOR_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-BATCH_BYTES = 8 << 20
 
 _encoders: dict[tuple[str, bool], TextEncoder | WordEncoder] = {}
 
@@ -42,18 +40,6 @@ def _encoder(definition: str, by_word: bool) -> TextEncoder | WordEncoder:
     return _encoders[key]
 
 
-def _slices(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts with about ``size`` bytes of text each."""
-    start = total = 0
-    for i, n_bytes in enumerate(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()):
-        total += n_bytes
-        if total >= size:
-            yield batch.slice(start, i + 1 - start)
-            start, total = i + 1, 0
-    if start < len(batch):
-        yield batch.slice(start)
-
-
 def tokenized(docs: DataFrame, definition: str, separator: int = SEPARATOR_ID,
               by_word: bool = False) -> DataFrame:
     """(doc_id, ids, part, part_offset) for each row of ``docs`` (doc_id, text).
@@ -66,7 +52,7 @@ def tokenized(docs: DataFrame, definition: str, separator: int = SEPARATOR_ID,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, offset = _encoder(definition, by_word), TaskContext.get().partitionId(), 0
-        for batch in chain.from_iterable(map(_slices, batches)):
+        for batch in slices(batches):
             ids = [found + end for found in
                    encoder.encode([t or "" for t in batch["text"].to_pylist()])]
             offsets = []
