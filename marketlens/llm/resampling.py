@@ -41,6 +41,7 @@ HEAD_WORDS = 32_768
 PAIRED_WORDS = 1_024
 LONGEST_HEAD_WORD = 40
 MAX_COUNTED = 1_000_000
+LEVELS = 16
 MIN_WORDS = 20
 PERCENT = 5
 SEED = 42
@@ -134,7 +135,11 @@ class RunBuckets:
 
 
 def head_words(docs: DataFrame, n_words: int = HEAD_WORDS) -> list[bytes]:
-    """The most frequent words of all of ``docs`` (text), ties by their bytes."""
+    """The most frequent words of all of ``docs`` (text), at most ``n_words``, best first.
+
+    Counts are grouped in levels, some to each doubling, and the head takes whole levels. So the
+    words that reach the driver are the head's alone.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
@@ -151,9 +156,17 @@ def head_words(docs: DataFrame, n_words: int = HEAD_WORDS) -> list[bytes]:
         yield rows()
 
     counted = docs.select("text").mapInArrow(run, "word binary, n long")
-    top = (counted.where(F.octet_length("word") <= LONGEST_HEAD_WORD).groupBy("word")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n_words))
-    return [bytes(row.word) for row in top.collect()]
+    counts = stored(counted.where(F.octet_length("word") <= LONGEST_HEAD_WORD).groupBy("word")
+                    .agg(F.sum("n").alias("n"), F.floor(F.log2(F.sum("n")) * LEVELS)
+                         .alias("level")), "words")
+    least, total = None, 0
+    for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += size
+        if total > n_words:
+            break
+        least = level
+    top = counts.where(F.col("level") >= F.lit(least)).select("n", "word").collect()
+    return [bytes(word) for _, word in sorted(top, key=lambda row: (-row.n, row.word))]
 
 
 def bucket_totals(docs: DataFrame, head: list[bytes], buckets: int = BUCKETS) -> np.ndarray:
