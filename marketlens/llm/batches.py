@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 BATCH_BYTES = 8 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in parts with about ``size`` bytes of ``text`` each."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES,
+           column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with about ``size`` bytes of ``column`` each."""
     for batch in batches:
         start = total = 0
-        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()
         for i, n_bytes in enumerate(lengths):
             total += n_bytes
             if total >= size:

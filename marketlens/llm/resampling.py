@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.batches import slices
+from marketlens.llm.frequent import most_frequent
 from marketlens.llm.tables import read, stored
 from marketlens.llm.words import words_of
 
@@ -41,7 +42,6 @@ HEAD_WORDS = 32_768
 PAIRED_WORDS = 1_024
 LONGEST_HEAD_WORD = 40
 MAX_COUNTED = 1_000_000
-LEVELS = 16
 MIN_WORDS = 20
 PERCENT = 5
 SEED = 42
@@ -135,11 +135,7 @@ class RunBuckets:
 
 
 def head_words(docs: DataFrame, n_words: int = HEAD_WORDS) -> list[bytes]:
-    """The most frequent words of all of ``docs`` (text), at most ``n_words``, best first.
-
-    Counts are grouped in levels, some to each doubling, and the head takes whole levels. So the
-    words that reach the driver are the head's alone.
-    """
+    """The most frequent words of all of ``docs`` (text), at most ``n_words``, best first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
@@ -157,15 +153,8 @@ def head_words(docs: DataFrame, n_words: int = HEAD_WORDS) -> list[bytes]:
 
     counted = docs.select("text").mapInArrow(run, "word binary, n long")
     counts = stored(counted.where(F.octet_length("word") <= LONGEST_HEAD_WORD).groupBy("word")
-                    .agg(F.sum("n").alias("n"), F.floor(F.log2(F.sum("n")) * LEVELS)
-                         .alias("level")), "words")
-    least, total = None, 0
-    for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
-        total += size
-        if total > n_words:
-            break
-        least = level
-    top = counts.where(F.col("level") >= F.lit(least)).select("n", "word").collect()
+                    .agg(F.sum("n").alias("n")), "words")
+    top = most_frequent(counts, n_words).select("n", "word").collect()
     return [bytes(word) for _, word in sorted(top, key=lambda row: (-row.n, row.word))]
 
 
