@@ -26,6 +26,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,8 +39,13 @@ BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"
 HEAD_PAIRS = 1_000_000
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
+IDS_AT_ONCE = 1 << 20
 WORDS_PER_CALL = 1_000
+#: Below this character all versions of Unicode agree on what is a letter or a number.
+STABLE = "\u0250"
+#: How byte-level tokenizers split text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where a space isn't followed by a word at once, words can't be encoded one by one.
 ODD = re.compile(rf" (?:\s|\Z)|{SPACE}")
 
@@ -66,6 +72,13 @@ class Tokenizers:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
+    @cached_property
+    def a_merges(self) -> tiktoken.Encoding:
+        """The same merges in a library that applies them much faster."""
+        special = self.a.get_added_tokens_decoder()
+        return tiktoken.Encoding("a", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            own: i for i, own in enumerate(self.a_bytes) if i not in special})
+
     @cached_property
     def b(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.b_model)
@@ -127,8 +140,11 @@ class PairEncoder:
         return out
 
     def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        ids = (self.tokenizers.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids,
-               self.tokenizers.b.encode(text, num_threads=1))
+        if max(text) < STABLE:
+            a_ids = self.tokenizers.a_merges.encode_ordinary(f" {text}")
+        else:
+            a_ids = self.tokenizers.a.encode(f" {text}", add_special_tokens=False).ids
+        ids = a_ids, self.tokenizers.b.encode(text, num_threads=1)
         data = f" {text}".encode()
         if any(b"".join(map(side.__getitem__, own)) != data for side, own in zip(self.sides, ids)):
             return None
@@ -140,10 +156,11 @@ class PairEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Add the words that are new; a table that would grow too large is begun anew."""
-        new = [word for word in words if word not in self.known]
+        new = words - self.known.keys()
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
-            new = list(words)
+            new = words
+        new = sorted(new, key=max)
         for start in range(0, len(new), WORDS_PER_CALL):
             part = new[start:start + WORDS_PER_CALL]
             found = self._ids(" ".join(part))
@@ -291,7 +308,7 @@ def pair_counts(rows: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     lengths = _lengths(tokenizers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column="a"):
+        for batch in slices(batches, IDS_AT_ONCE, "a"):
             pairs, n = np.unique(_Tokens(batch, lengths).keys, return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
@@ -323,7 +340,7 @@ def aligned(docs: DataFrame, tokenizers: Tokenizers, head_pairs: int = HEAD_PAIR
         pairs, n, best = sent.value
         n_ids = max(map(len, lengths))
         names = [b"%d%c" % (i, mark) for mark in b",|,;" for i in range(n_ids)]
-        for batch in slices(batches, column="a"):
+        for batch in slices(batches, IDS_AT_ONCE, "a"):
             tokens = _Tokens(batch, lengths)
             a_ends = np.cumsum(tokens.a_sizes)
             links = np.searchsorted(tokens.aligned.a_linked, a_ends)
