@@ -39,7 +39,8 @@ BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"
 HEAD_PAIRS = 1_000_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
+TEXT_AT_ONCE = 2 << 20
 IDS_AT_ONCE = 1 << 20
 WORDS_PER_CALL = 1_000
 #: Below this character all versions of Unicode agree on what is a letter or a number.
@@ -197,7 +198,7 @@ def encoded(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizers)
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_AT_ONCE):
             found = encoder.encode(batch["text"].to_pylist())
             yield pa.record_batch([batch["doc_id"], *(
                 pa.array([own and own[side] for own in found], pa.binary()) for side in (0, 1))],
