@@ -116,9 +116,13 @@ def clean_catalog(listings: DataFrame) -> DataFrame:
 
 def catalog_of_merged(merged: DataFrame) -> DataFrame:
     """The cleaned catalog from the rows that ``merge_categories_genres`` returns."""
+    return finalize_sizes(preferred_rows(merged))
+
+
+def preferred_rows(merged: DataFrame) -> DataFrame:
+    """Each app's preferred row, before apps without a known size go and sizes are converted."""
     collapsed = collapse_snapshots(fill_missing_counts(merged))
-    euros = collapsed.withColumn("price", convert_price("price"))
-    return finalize_sizes(dedupe_by_key(euros))
+    return dedupe_by_key(collapsed.withColumn("price", convert_price("price")))
 
 
 # Reference SQL (DuckDB) of the cleaned catalog over a ``listings`` view, used by the tests.

@@ -59,7 +59,7 @@ def test_incremental_catalog_takes_new_days_and_late_rows(spark, tmp_folder):
     assert_same_rows(final, [tuple(r) for r in catalog.clean_catalog(grown).collect()])
 
 
-@pytest.mark.parametrize("step", ["merge_categories_genres", "catalog_of_merged"])
+@pytest.mark.parametrize("step", ["preferred_rows", "dedupe_by_key"])
 def test_stored_catalog_shows_all_days_before_a_failure(spark, tmp_folder, monkeypatch, step):
     # On day 3 Bravo leaves the catalog, because its preferred listing has no known size.
     gone = ("Bravo", "TOOLS", 4.0, 90, "Varies with device", "1+", "Paid", "$4.99", "Everyone", "Tools",
@@ -76,7 +76,7 @@ def test_stored_catalog_shows_all_days_before_a_failure(spark, tmp_folder, monke
     with monkeypatch.context() as patch:
         patch.setattr(catalog, step, failing)
         with pytest.raises(RuntimeError, match="lost"):
-            incremental.incremental_catalog_merge(spark, listings, tmp_folder)
+            incremental.incremental_catalog_merge(spark, listings, tmp_folder, at_once=1)
     stored = incremental.stored_catalog(spark, tmp_folder)
     upto_day3 = listings.where(F.col("scraped_at") < F.lit(_ts(4, 0)))
     assert "Bravo" not in {r.app for r in stored.collect()}
@@ -85,6 +85,42 @@ def test_stored_catalog_shows_all_days_before_a_failure(spark, tmp_folder, monke
     assert_same_rows(final, [tuple(r) for r in catalog.clean_catalog(listings).collect()])
 
 
+def test_batches_after_a_gap_do_not_count(spark, tmp_folder, monkeypatch):
+    original = incremental._apps_of_day
+
+    def failing(groups, day):
+        if day == "2018-03-02":
+            raise RuntimeError("lost")
+        return original(groups, day)
+
+    listings = spark.createDataFrame(LISTING_ROWS, schemas.LISTINGS)
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_apps_of_day", failing)
+        with pytest.raises(RuntimeError, match="lost"):
+            incremental.incremental_catalog_merge(spark, listings, tmp_folder, at_once=4)
+    first_day = listings.where(F.col("scraped_at") < F.lit(_ts(2, 0)))
+    batches = incremental._applied(spark, tmp_folder)
+    assert [batch["day"] for batch in batches] in ([], ["2018-03-01"])
+    if batches:
+        assert_same_rows(incremental.stored_catalog(spark, tmp_folder),
+                         [tuple(r) for r in catalog.clean_catalog(first_day).collect()])
+    final = incremental.incremental_catalog_merge(spark, listings, tmp_folder)
+    assert_same_rows(final, [tuple(r) for r in catalog.clean_catalog(listings).collect()])
+
+
+def test_a_day_reads_only_the_buckets_of_its_apps(spark, tmp_folder, monkeypatch):
+    read, original = [], incremental._apps_of_day
+
+    def watched(groups, day):
+        read.append({incremental._values(file)["bucket"] for file in groups.inputFiles()})
+        return original(groups, day)
+
+    monkeypatch.setattr(incremental, "_apps_of_day", watched)
+    listings = spark.createDataFrame(LISTING_ROWS, schemas.LISTINGS)
+    incremental.incremental_catalog_merge(spark, listings, tmp_folder, buckets=1000, at_once=1)
+    assert [len(buckets) for buckets in read] == [2, 2, 2, 2]
+
+
 def _reviews(rows):
     return [(rid, app, text, "Positive", pol, "0.5", _ts(d, 1), _ts(d, h))
             for rid, app, text, pol, d, h in rows]
