@@ -1,17 +1,26 @@
-"""Streaming jobs over review deliveries, read from a landing folder in arrival order."""
+"""Streaming jobs over review deliveries, read from a landing folder.
+
+Reviews may be delivered more than once, and files may arrive in any order. Which reviews a job has
+seen is kept in the stream's own state, one small entry per review_id, so a batch costs what its
+own rows cost, and no result depends on the order of arrival. The copies of a review differ in
+``received_at`` alone. The state holds all reviews of the stream; for long streams, keep it on disk
+with Spark's RocksDB state store.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.parsing import is_real_number, parse_numeric
 from marketlens.functions.time import seconds_between, utc_day
-from marketlens.operators.ordered import first_copies
 from marketlens.streaming import epochs
 
 LATE_AFTER_SECONDS = 48 * 3600
+BURST_GAP_SECONDS = 3600
 
 
 def review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -20,97 +29,103 @@ def review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _run(query) -> None:
+def _store_batches(stream: DataFrame, table: str, checkpoint: str, mode: str = "append",
+                   summed: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Run ``stream`` over all files that have landed, and write each batch to ``table`` as
+    ``summed`` returns it."""
+    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda batch, epoch: epochs.write_epoch(summed(batch), table, epoch))
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _new_first_copies(batch: DataFrame, table: str, epoch: int) -> DataFrame:
-    """The batch's first copies of review ids that no earlier batch stored."""
-    spark = batch.sparkSession
-    firsts = first_copies(batch)
-    seen = epochs.read_epochs(spark, table, before=epoch)
-    if seen is not None:
-        firsts = firsts.join(seen.select("review_id"), "review_id", "left_anti")
-    return firsts
+def _on_time(late_after_seconds: int) -> Column:
+    """Whether a copy has a posting time and was received soon enough after it.
+
+    A review's first copy is on time exactly if any of its copies is.
+    """
+    return F.col("posted_at").isNotNull() & (
+        seconds_between("posted_at", "received_at") <= late_after_seconds)
 
 
 def stream_review_dedup(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
-    """Append the first received copy of every review to a clean table keyed by review_id.
+    """Keep the first received copy of every review in a clean table keyed by review_id.
 
-    Within a batch the earliest copy wins; across batches, ids already stored are skipped.
-    Returns the clean table.
+    A review is written when it first arrives, and again if a copy that was received earlier turns
+    up in a later file. Returns the clean table, with the newest row of each review.
     """
-    table = f"{state_dir}/reviews"
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        epochs.write_epoch(_new_first_copies(batch, table, epoch), table, epoch)
-
-    _run(review_stream(spark, landing).writeStream.foreachBatch(upsert)
-         .option("checkpointLocation", f"{state_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    return epochs.read_epochs(spark, table).drop("epoch").select(*schemas.USER_REVIEWS.names)
+    rest = [name for name in schemas.USER_REVIEWS.names if name not in ("review_id", "received_at")]
+    first = review_stream(spark, landing).groupBy("review_id").agg(
+        F.min(F.struct("received_at", *rest)).alias("first"))
+    _store_batches(first, f"{state_dir}/reviews", f"{state_dir}/checkpoint", "update",
+                   lambda batch: batch.select("review_id", "first.*"))
+    return epochs.read_latest(spark, f"{state_dir}/reviews", ["review_id"]).select(
+        *schemas.USER_REVIEWS.names)
 
 
 def stream_app_sentiment(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
-    """Running per-app count and mean of valid polarity over first copies of reviews.
+    """Running per-app count and mean of valid polarity, each review counted once.
 
-    Each batch stores its new first copies (the dedupe state) and the per-app count and sum
-    of their valid polarities; the result adds up those per-batch totals.
+    Each batch stores the count and sum of its new reviews per app; the result adds them up.
     """
-    seen_table = f"{state_dir}/seen"
-    totals_table = f"{state_dir}/totals"
-
-    def update(batch: DataFrame, epoch: int) -> None:
-        new = _new_first_copies(batch.select("review_id", "app", "sentiment_polarity",
-                                             "received_at"), seen_table, epoch)
-        epochs.write_epoch(new.select("review_id", "app", "sentiment_polarity"), seen_table,
-                           epoch)
-        stored = epochs.read_epochs(spark, seen_table).where(F.col("epoch") == epoch)
-        p = parse_numeric("sentiment_polarity")
-        totals = (stored.where(F.col("app").isNotNull()).select("app", p.alias("p"))
-                  .where(is_real_number("p"))
-                  .groupBy("app").agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("s")))
-        epochs.write_epoch(totals, totals_table, epoch)
-
-    _run(review_stream(spark, landing).writeStream.foreachBatch(update)
-         .option("checkpointLocation", f"{state_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    totals = epochs.read_epochs(spark, totals_table)
-    return totals.groupBy("app").agg(F.sum("n").alias("valid_reviews"),
-                                     (F.sum("s") / F.sum("n")).alias("average_polarity"))
+    valid = review_stream(spark, landing).select(
+        "review_id", "app", parse_numeric("sentiment_polarity").alias("p")).where(
+        F.col("app").isNotNull() & is_real_number("p")).dropDuplicates(["review_id"])
+    _store_batches(valid, f"{state_dir}/totals", f"{state_dir}/checkpoint",
+                   summed=lambda batch: batch.groupBy("app").agg(
+                       F.count(F.lit(1)).alias("n"), F.sum("p").alias("s")))
+    return epochs.read_epochs(spark, f"{state_dir}/totals").groupBy("app").agg(
+        F.sum("n").alias("valid_reviews"), (F.sum("s") / F.sum("n")).alias("average_polarity"))
 
 
 def daily_review_windows(spark: SparkSession, landing: str, state_dir: str,
                          late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Daily counts of reviews per (UTC posting day, sentiment) over first received copies,
-    leaving out reviews without a posting time or received more than ``late_after_seconds``
-    after posting.
+    """Daily counts of reviews per (UTC posting day, sentiment), each review counted once.
 
-    Each batch stores the ids of its new first copies (late ones included, so that a later
-    copy of a late review is not counted either) and the per-day counts of the kept ones;
-    the result adds up the per-batch counts.
+    Reviews without a posting time, or first received more than ``late_after_seconds`` after it,
+    are left out. Each batch stores the counts of its new reviews; the result adds them up.
+    """
+    on_time = review_stream(spark, landing).where(_on_time(late_after_seconds)).select(
+        "review_id", "sentiment", utc_day("posted_at").alias("day")).dropDuplicates(["review_id"])
+    _store_batches(on_time, f"{state_dir}/days", f"{state_dir}/checkpoint",
+                   summed=lambda batch: batch.groupBy("day", "sentiment").agg(
+                       F.count(F.lit(1)).alias("reviews")))
+    return epochs.read_epochs(spark, f"{state_dir}/days").groupBy("day", "sentiment").agg(
+        F.sum("reviews").alias("reviews"))
+
+
+def stream_complaint_bursts(spark: SparkSession, landing: str, state_dir: str,
+                            late_after_seconds: int = LATE_AFTER_SECONDS,
+                            gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Bursts of negative reviews per app: at least two, none posted more than ``gap_seconds``
+    after the one before it.
+
+    Reviews without an app or a posting time, and those first received more than
+    ``late_after_seconds`` after it, are left out. Each batch stores the bursts among its own new
+    reviews, single ones included. Those of different batches that touch are one burst; as each
+    has its ends and its count, they are joined without going back to the reviews.
     """
-    seen_table = f"{state_dir}/seen"
-    counts_table = f"{state_dir}/days"
-
-    def update(batch: DataFrame, epoch: int) -> None:
-        new = _new_first_copies(batch.select("review_id", "sentiment", "posted_at",
-                                             "received_at"), seen_table, epoch)
-        epochs.write_epoch(new, seen_table, epoch)
-        stored = epochs.read_epochs(spark, seen_table).where(F.col("epoch") == epoch)
-        kept = stored.where(F.col("posted_at").isNotNull() & (
-            seconds_between("posted_at", "received_at") <= late_after_seconds))
-        counts = kept.groupBy(utc_day("posted_at").alias("day"), "sentiment").agg(
-            F.count(F.lit(1)).alias("reviews"))
-        epochs.write_epoch(counts, counts_table, epoch)
-
-    _run(review_stream(spark, landing).writeStream.foreachBatch(update)
-         .option("checkpointLocation", f"{state_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    counts = epochs.read_epochs(spark, counts_table)
-    return counts.groupBy("day", "sentiment").agg(F.sum("reviews").alias("reviews"))
+    negative = review_stream(spark, landing).where(
+        (F.col("sentiment") == "Negative") & F.col("app").isNotNull()
+        & _on_time(late_after_seconds)).select("review_id", "app", "posted_at").dropDuplicates(
+        ["review_id"])
+    _store_batches(negative, f"{state_dir}/bursts", f"{state_dir}/checkpoint",
+                   summed=lambda batch: _joined_bursts(batch.select(
+                       "app", F.col("posted_at").alias("first_posted"),
+                       F.col("posted_at").alias("last_posted"), F.lit(1).alias("reviews")), gap_seconds))
+    return _joined_bursts(epochs.read_epochs(spark, f"{state_dir}/bursts"), gap_seconds).where(
+        F.col("reviews") >= 2)
+
+
+def _joined_bursts(bursts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Bursts (app, first_posted, last_posted, reviews) that lie within the gap, made one."""
+    length = F.unix_micros("last_posted") - F.unix_micros("first_posted") + gap_seconds * 1_000_000
+    window = F.session_window("first_posted", F.concat(length.cast("string"), F.lit(" microseconds")))
+    return bursts.groupBy("app", window).agg(
+        F.min("first_posted").alias("first_posted"), F.max("last_posted").alias("last_posted"),
+        F.sum("reviews").alias("reviews")).drop("session_window")
 
 
 # Reference SQL (DuckDB) over a ``user_reviews`` view: the final tables of the streams.
@@ -137,3 +152,18 @@ FROM ({STREAM_REVIEW_DEDUP_SQL})
 WHERE posted_at IS NOT NULL AND epoch_us(received_at) - epoch_us(posted_at) <= 172800000000
 GROUP BY 1, 2
 """
+
+STREAM_COMPLAINT_BURSTS_SQL = f"""
+WITH negative AS (
+  SELECT app, posted_at FROM ({STREAM_REVIEW_DEDUP_SQL})
+  WHERE sentiment = 'Negative' AND app IS NOT NULL AND posted_at IS NOT NULL
+    AND epoch_us(received_at) - epoch_us(posted_at) <= 172800000000),
+marked AS (
+  SELECT *, coalesce(epoch_us(posted_at) - epoch_us(lag(posted_at) OVER w) > 3600000000, true) AS opens
+  FROM negative WINDOW w AS (PARTITION BY app ORDER BY posted_at)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY app ORDER BY posted_at) AS burst
+  FROM marked)
+SELECT app, min(posted_at) AS first_posted, max(posted_at) AS last_posted, count(*) AS reviews
+FROM numbered GROUP BY app, burst HAVING count(*) >= 2
+"""
