@@ -19,7 +19,7 @@ from marketlens.operators import app_updates
 from marketlens.operators import catalog as cat
 from marketlens.operators import catalog_reports as reports
 from marketlens.operators import listing_history as hist
-from marketlens.operators import ordered
+from marketlens.operators import ordered, review_facts
 from marketlens.operators import review_reports as rrep
 from marketlens.operators import graph, learning, quality, similarity, sketches
 from marketlens.plans import history, incremental, ingest, publish
@@ -401,6 +401,14 @@ def category_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.category_share_trend(_listings(spark, data_dir))
 
 
+def review_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews with the listing in force when they were posted, written as a table."""
+    path = session.state_folder(spark, "review_fact_table", data_dir) + "/facts"
+    facts = review_facts.review_facts(_first_reviews(spark, data_dir), _listings(spark, data_dir))
+    sinks.write_parquet(facts, path, codec="zstd")
+    return sinks.read_parquet(spark, path, facts.schema)
+
+
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review app names that no listing carries."""
     return hist.orphan_reviews(_reviews(spark, data_dir), _listings(spark, data_dir))
