@@ -8,7 +8,8 @@ template is found where words with enough of its rarity agree and its key phrase
 
 A text that is its own key must stand whole, so all of its places are found from its rarest word
 alone. Phrases are such texts, and so are the short references by which a document names its
-license without quoting it. A reference inside a notice of the same license is part of that notice.
+license without quoting it. A reference inside a notice or a longer reference is part of that: a text
+under "CC BY-NC-SA" isn't under "CC BY-NC".
 """
 
 from __future__ import annotations
@@ -48,24 +49,35 @@ PHRASES = (
     Template("gpl", "general public license"),
     Template("reserved", "all rights reserved"),
 )
-#: Opening or notice sentences of common licenses.
+_PUBLISHED = "as published by the free software foundation either version"
+
+#: Opening or notice sentences of common licenses. Where versions differ, the key names the version.
 NOTICES = (
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification "
              "are permitted provided that the following conditions are met",
              "redistribution and use in source and binary forms"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    Template("gpl-2", "licensed under the gnu general public license version 2",
+             "gnu general public license version 2"),
+    Template("gpl-2", f"under the terms of the gnu general public license {_PUBLISHED} 2 of the license",
+             f"gnu general public license {_PUBLISHED} 2"),
     Template("gpl-3", "licensed under the gnu general public license version 3",
-             "gnu general public license"),
+             "gnu general public license version 3"),
+    Template("gpl-3", f"under the terms of the gnu general public license {_PUBLISHED} 3 of the license",
+             f"gnu general public license {_PUBLISHED} 3"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with "
+             "or without fee is hereby granted", "permission to use copy modify and or distribute"),
     Template("lgpl", "gnu lesser general public license", "lesser general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of "
              "this software and associated documentation files", "permission is hereby granted"),
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license",
              "mozilla public license"),
 )
-#: Short references to the licenses above.
+#: Short references to licenses.
 REFERENCES = tuple(Template(label, text, text) for label, text in (
+    ("agpl-3", "affero general public license"),
+    ("agpl-3", "agpl"),
+    ("agpl-3", "agplv3"),
     ("apache-2.0", "apache license version 2 0"),
     ("apache-2.0", "apache license 2 0"),
     ("apache-2.0", "apache 2 0 license"),
@@ -73,11 +85,19 @@ REFERENCES = tuple(Template(label, text, text) for label, text in (
     ("bsd", "bsd 2 clause"),
     ("bsd", "bsd 3 clause"),
     ("cc-by-nc", "cc by nc"),
+    ("cc-by-nc-nd", "cc by nc nd"),
+    ("cc-by-nc-sa", "cc by nc sa"),
+    ("cc-by-nd", "cc by nd"),
     ("cc-by-sa", "cc by sa"),
-    ("gpl-3", "general public license version 3"),
-    ("gpl-3", "general public license v3"),
+    ("gpl-2", "gnu general public license version 2"),
+    ("gpl-2", "gnu general public license v2"),
+    ("gpl-2", "gpl v2"),
+    ("gpl-2", "gplv2"),
+    ("gpl-3", "gnu general public license version 3"),
+    ("gpl-3", "gnu general public license v3"),
     ("gpl-3", "gpl v3"),
     ("gpl-3", "gplv3"),
+    ("isc", "isc license"),
     ("lgpl", "lgpl"),
     ("mit", "mit license"),
     ("mpl-2.0", "mozilla public license version 2 0"),
@@ -123,13 +143,14 @@ class TemplateIndex:
 
 
 def without_inner(found: list[tuple[str, bool, int, int, float]]) -> list[tuple[str, bool, int, int, float]]:
-    """``found`` by place, without what lies inside a longer find of the same label."""
-    outer, ends = [], {}
+    """``found`` by place: all phrases, and the other finds that lie inside no longer one."""
+    outer, end = [], 0
     for item in sorted(found, key=lambda f: (f[2], -f[3], f[0])):
-        label, _, start, size, _ = item
-        if start + size > ends.get(label, start):
-            ends[label] = start + size
+        _, is_phrase, start, size, _ = item
+        if is_phrase or start + size > end:
             outer.append(item)
+        if not is_phrase:
+            end = max(end, start + size)
     return outer
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read
-from marketlens.session import run_folder
+from marketlens.session import job_folder
 
 MASK = "<secret>"
 
@@ -48,9 +48,9 @@ _BREAK = r"""(?:[\s"'+/,>#*|]|-(?!-)|\\+[nrt])*+"""
 #: off, the key ends with its base64 lines, of which only the last may be short. The quantifiers
 #: are possessive, so long keys need neither backtracking nor a deep stack.
 PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
-    r"(?:(?!-----)[\s\S])*+-{5,}+END [A-Z ]*PRIVATE KEY-----|"
-    rf"(?:{_BREAK}(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{{16,}}+))*+"
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"(?:(?!-----)[\s\S])*+-{5,}+END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|"
+    rf"(?:{_BREAK}(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+|[A-Za-z0-9+/=]{{16,}}+))*+"
     rf"""(?:{_BREAK}[A-Za-z0-9+/]++(?:=++|(?=\x20*+(?:[\r\n"'\\]|$))))?+)""")
 
 RULES = (
@@ -58,8 +58,10 @@ RULES = (
          r"([A-Za-z0-9+/_.=-]+)", group=2, least=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}", hint="AKIA"),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    Rule("private_key", PRIVATE_KEY, version=2, hint="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=3, hint="PRIVATE KEY"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}", hint="eyJ"),
+    Rule("service_token", r"\b(?:gh[oprsu]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,}|"
+         r"xox[abeprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|[rs]k_live_[A-Za-z0-9]{20,})"),
     Rule("login_url", r"\b[a-z][a-z0-9+.-]{1,15}://[^\s:/@]{1,64}:[^\s:/@]{3,128}@", hint="://"),
 )
 #: The rules whose findings every scan reports under their own names.
@@ -182,10 +184,18 @@ def without_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     return cleaned.select(*(value.alias(name) for name, value in values.items()))
 
 
+def shared_ledger(spark: SparkSession) -> str:
+    """The ledger that all jobs of a cluster share. It holds digests and places, but no texts."""
+    return f"{job_folder(spark, 'secrets')}/ledger"
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: how many of each base kind, and where all of them stand."""
+    """Each document's secrets: how many of each base kind, and where all of them stand.
+
+    Texts that any earlier run has scanned aren't scanned again.
+    """
     docs = read(spark, data_dir, "documents")
-    found = scan(docs, f"{run_folder(spark, 'secrets')}/ledger")
+    found = scan(docs, shared_ledger(spark))
     spans = F.coalesce("spans", F.array().cast(f"array<{SPAN}>"))
     base = F.filter(spans, lambda s: s["kind"].isin(*BASE_KINDS))
     kinds = F.transform(spans, lambda s: s["kind"])
