@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import decontamination, packing, quality, secrets, simhash
 from marketlens.llm.tables import read, stored
-from marketlens.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the secrets in their texts masked."""
-    return secrets.without_secrets(docs, f"{run_folder(spark, 'secrets')}/ledger")
+    return secrets.without_secrets(docs, secrets.shared_ledger(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
