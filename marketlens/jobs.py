@@ -19,7 +19,7 @@ from marketlens.operators import app_updates
 from marketlens.operators import catalog as cat
 from marketlens.operators import catalog_reports as reports
 from marketlens.operators import listing_history as hist
-from marketlens.operators import ordered, review_facts
+from marketlens.operators import ordered, review_facts, review_search
 from marketlens.operators import review_reports as rrep
 from marketlens.operators import graph, learning, quality, similarity, sketches
 from marketlens.plans import history, incremental, ingest, publish
@@ -409,6 +409,38 @@ def review_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_parquet(spark, path, facts.schema)
 
 
+def review_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reviews that best match each of some common complaints, from a stored word index."""
+    path = session.state_folder(spark, "review_search", data_dir)
+    review_search.write_index(_first_reviews(spark, data_dir, [similarity.TEXT, "app"]), path)
+    return review_search.search(spark, path, review_search.SEARCHES)
+
+
+def stored_daily_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many apps were reviewed in the week and month up to each day, from one stored
+    sketch per day."""
+    path = session.state_folder(spark, "daily_sketches", data_dir) + "/sketches"
+    daily = sketches.daily_app_sketches(_reviews(spark, data_dir))
+    sinks.write_parquet(daily, path, codec="zstd")
+    return sketches.distinct_apps_until(sinks.read_parquet(spark, path, daily.schema))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words per category that most set negative reviews apart from positive ones."""
+    return reports.complaint_words(_catalog(spark, data_dir), _first_reviews(
+        spark, data_dir, ["app", "sentiment", similarity.TEXT]))
+
+
+def match_review_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed app that each reviewed app name means."""
+    return hist.match_review_apps(_listings(spark, data_dir), _reviews(spark, data_dir))
+
+
+def scrape_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing faults per scrape day, marked where they are unusually frequent."""
+    return quality.fault_alerts(_listings(spark, data_dir))
+
+
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review app names that no listing carries."""
     return hist.orphan_reviews(_reviews(spark, data_dir), _listings(spark, data_dir))

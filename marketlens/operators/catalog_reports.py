@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import leading_version
+from marketlens.operators.review_reports import FIRST_COPIES_SQL, has_text
+from marketlens.operators.review_search import words_of
 
 # Content ratings that get their own column in the pivot, with the column names.
 CONTENT_RATING_COLUMNS = [
@@ -215,6 +217,27 @@ def polarity_outlier_apps(catalog: DataFrame, app_totals: DataFrame,
             .where(F.abs(F.col("z")) > z_limit))
 
 
+def complaint_words(catalog: DataFrame, first: DataFrame, n: int = 10) -> DataFrame:
+    """Per category, the ``n`` words that most set negative reviews apart from positive ones.
+
+    A word's score is (negative reviews with it + 1) / (positive reviews with it + 1), ties by word.
+    Reviews are counted per app and word before they meet the app's categories.
+    """
+    labelled = first.where(has_text() & F.col("sentiment").isin("Positive", "Negative")).select(
+        "app", "sentiment", F.explode(F.array_distinct(words_of("translated_review"))).alias("word"))
+    by_app = labelled.groupBy("app", "word").agg(
+        F.count_if(F.col("sentiment") == "Negative").alias("negative"),
+        F.count_if(F.col("sentiment") == "Positive").alias("positive"))
+    counts = by_category(catalog.select("app", "categories")).join(by_app, "app").groupBy(
+        "category", "word").agg(F.sum("negative").alias("negative_reviews"),
+                                F.sum("positive").alias("positive_reviews"))
+    scored = counts.where(F.col("negative_reviews") > 0).withColumn(
+        "score", (F.col("negative_reviews") + 1) / (F.col("positive_reviews") + 1))
+    best = Window.partitionBy("category").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "category", "rank", "word", "negative_reviews", "positive_reviews", "score")
+
+
 # Reference SQL (DuckDB) over ``listings`` and ``user_reviews`` views, used by the tests.
 def _with_catalog(body: str) -> str:
     from marketlens.operators.catalog import CLEAN_CATALOG_SQL
@@ -320,3 +343,21 @@ st AS (SELECT category, avg(avg_polarity) AS mu, stddev_pop(avg_polarity) AS sd
 SELECT r.category, r.app, r.avg_polarity, (r.avg_polarity - st.mu) / st.sd AS z
 FROM r JOIN st ON r.category = st.category
 WHERE st.sd > 0 AND abs((r.avg_polarity - st.mu) / st.sd) > 2""")
+
+COMPLAINT_WORDS_SQL = _with_catalog(f"""
+, words AS (
+  SELECT app, sentiment, unnest(list_distinct(list_transform(
+           regexp_extract_all(translated_review, '\\p{{L}}+'), lambda w: lower(w)))) AS word
+  FROM ({FIRST_COPIES_SQL})
+  WHERE sentiment IN ('Positive', 'Negative') AND translated_review IS NOT NULL
+    AND translated_review <> 'nan'),
+counts AS (
+  SELECT category, word, count(*) FILTER (WHERE sentiment = 'Negative') AS negative_reviews,
+         count(*) FILTER (WHERE sentiment = 'Positive') AS positive_reviews
+  FROM words JOIN by_cat USING (app) GROUP BY ALL),
+ranked AS (
+  SELECT *, (negative_reviews + 1) / (positive_reviews + 1) AS score,
+         row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS rank
+  FROM counts WHERE negative_reviews > 0)
+SELECT category, rank, word, negative_reviews, positive_reviews, score FROM ranked WHERE rank <= 10
+""")

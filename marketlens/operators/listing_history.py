@@ -177,6 +177,29 @@ def app_name_collisions(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         "normalized", "names", F.size("names").cast("int").alias("name_count"))
 
 
+def match_review_apps(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each reviewed app name with the listed app that it means, and its number of reviews.
+
+    A name that is listed as it stands matches itself. Another one matches the listed name with
+    the same ``normalize_name`` form that has the most rows, ties by name. Only names that aren't
+    listed, and one row per listed name, are normalized.
+    """
+    reviewed = reviews.where(F.col("app").isNotNull()).select("app", "review_id").distinct().groupBy(
+        "app").agg(F.count(F.lit(1)).alias("reviews"))
+    listed = named(listings).groupBy(F.col("app").alias("listing_app")).agg(
+        F.count(F.lit(1)).alias("n"))
+    exact = F.col("app") == F.col("listing_app")
+    found = reviewed.join(listed, exact, "left_semi").select(
+        "app", F.col("app").alias("listing_app"), F.lit("exact").alias("match"), "reviews")
+    by_form = listed.groupBy(normalize_name("listing_app").alias("form")).agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "listing_app")).alias("best"))
+    rest = reviewed.join(listed, exact, "left_anti").withColumn("form", normalize_name("app")).join(
+        by_form, "form", "left")
+    return found.unionByName(rest.select(
+        "app", "best.listing_app", F.when(F.col("best").isNull(), "none").otherwise(
+            "normalized").alias("match"), "reviews"))
+
+
 # Reference SQL (DuckDB) over ``listings`` and ``user_reviews`` views, used by the tests.
 LATEST_LISTING_PER_APP_SQL = """
 SELECT * EXCLUDE (rn) FROM (

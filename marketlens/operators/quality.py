@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import convert_price, parse_long_date, size_in_mb
+from marketlens.functions.time import utc_day
+
+FAULTS = ("null_app", "bad_rating", "null_reviews", "bad_size", "bad_price", "bad_date", "bad_type")
 
 
 def listing_faults(listings: DataFrame) -> DataFrame:
@@ -36,6 +39,27 @@ def listing_faults(listings: DataFrame) -> DataFrame:
             .withColumn("is_valid", F.size("reasons") == 0))
 
 
+def fault_alerts(listings: DataFrame, days: int = 28, deviations: float = 3.0) -> DataFrame:
+    """Per scrape day and fault, its share of the rows and whether that is unusually high.
+
+    The usual share is that of the ``days`` nearest earlier days with rows. An alert needs a share
+    more than ``deviations`` standard deviations above it, for a day with as many rows. So a broken
+    scrape shows before its rows are published. Only one row per day and fault is put in order.
+    """
+    by_day = listing_faults(listings).groupBy(utc_day("scraped_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *(F.count_if(F.array_contains("reasons", fault)).alias(fault) for fault in FAULTS))
+    rows = by_day.unpivot(["day", "rows"], list(FAULTS), "fault", "faulty_rows")
+    earlier = Window.partitionBy("fault").orderBy("day").rowsBetween(-days, -1)
+    usual = F.sum("faulty_rows").over(earlier) / F.sum("rows").over(earlier)
+    known = rows.withColumn("share", F.col("faulty_rows") / F.col("rows")).withColumn(
+        "usual_share", usual)
+    spread = F.sqrt(F.col("usual_share") * (1 - F.col("usual_share")) / F.col("rows"))
+    above = F.col("share") - F.col("usual_share") - deviations * spread
+    return known.select("day", "fault", "rows", "faulty_rows", "share", "usual_share",
+                        F.coalesce(above > 1e-9, F.lit(False)).alias("alert"))
+
+
 # Reference SQL (DuckDB) over a ``listings`` view, used by the tests.
 def _validate_listings_sql() -> str:
     from marketlens.functions.parsing import (
@@ -61,3 +85,17 @@ SELECT *, len(reasons) = 0 AS is_valid FROM (
 
 
 VALIDATE_LISTINGS_SQL = _validate_listings_sql()
+
+FAULT_ALERTS_SQL = f"""
+WITH checked AS (
+  SELECT CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) AS day, reasons FROM ({VALIDATE_LISTINGS_SQL})),
+days AS (
+  SELECT day, fault, count(*) AS rows, count(*) FILTER (WHERE list_contains(reasons, fault)) AS faulty_rows
+  FROM checked, (SELECT unnest([{", ".join(f"'{fault}'" for fault in FAULTS)}]) AS fault) GROUP BY ALL),
+known AS (
+  SELECT *, faulty_rows / rows AS share, sum(faulty_rows) OVER w / sum(rows) OVER w AS usual_share
+  FROM days WINDOW w AS (PARTITION BY fault ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT *, coalesce(share - usual_share - 3 * sqrt(usual_share * (1 - usual_share) / rows) > 1e-9, false)
+       AS alert
+FROM known
+"""

@@ -106,6 +106,17 @@ def test_names_collide_by_case_space_and_unicode_form(spark):
         (sorted(["Café  One", "café one ", "CAFÉ ONE"]), 3)]
 
 
+def test_review_names_match_the_app_that_they_mean(spark):
+    listed = spark.createDataFrame([(name,) for name in (
+        "Café One", "Café One", "CAFÉ ONE", "Two", "two", None)], "app string")
+    reviewed = spark.createDataFrame([(1, "Two"), (1, "Two"), (2, "Two"), (3, "café  one"), (4, "TWO"),
+                                      (5, "Three"), (6, None)], "review_id long, app string")
+    found = {tuple(r) for r in listing_history.match_review_apps(listed, reviewed).select(
+        "app", "listing_app", "match", "reviews").collect()}
+    assert found == {("Two", "Two", "exact", 2), ("café  one", "Café One", "normalized", 1),
+                     ("TWO", "Two", "normalized", 1), ("Three", None, "none", 1)}
+
+
 def test_partitioned_catalog_counts_each_first_category(spark, sf0001):
     counts = {}
     for row in jobs.catalog_with_sentiment(spark, sf0001).collect():

@@ -8,6 +8,7 @@ from marketlens.operators import catalog_reports as cr
 from marketlens.operators import listing_history as lh
 from marketlens.operators import review_facts as rf
 from marketlens.operators import review_reports as rr
+from marketlens.operators import quality, review_search
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = {
@@ -46,6 +47,9 @@ CASES = {
     "catalog_release_diff": au.CATALOG_RELEASE_DIFF_SQL,
     "review_response_latency": au.REVIEW_RESPONSE_LATENCY_SQL,
     "update_impact": au.UPDATE_IMPACT_SQL,
+    "complaint_words": cr.COMPLAINT_WORDS_SQL,
+    "review_search_report": review_search.REVIEW_SEARCH_SQL,
+    "scrape_quality_alerts": quality.FAULT_ALERTS_SQL,
     "review_fact_table": rf.REVIEW_FACTS_SQL,
     "orphan_reviews": lh.ORPHAN_REVIEWS_SQL,
     "apps_without_reviews": lh.APPS_WITHOUT_REVIEWS_SQL,

@@ -66,3 +66,17 @@ def test_stratified_sample_sizes(spark, sf001):
         f = fractions.get(label, 0.0)
         expected = f * n
         assert abs(kept.get(label, 0) - expected) <= 4 * math.sqrt(expected) + 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_stored_sketches_count_the_apps_of_a_week_and_a_month(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    exact = duck_rows(data_dir, """
+        WITH r AS (SELECT DISTINCT app, CAST(posted_at AT TIME ZONE 'UTC' AS DATE) AS day
+                   FROM user_reviews WHERE app IS NOT NULL AND posted_at IS NOT NULL)
+        SELECT d.day, count(DISTINCT app) FILTER (WHERE r.day > d.day - 7), count(DISTINCT app)
+        FROM (SELECT DISTINCT day FROM r) d JOIN r ON r.day BETWEEN d.day - 29 AND d.day GROUP BY 1""")
+    got = {r.day: r[1:] for r in jobs.stored_daily_sketches(spark, data_dir).collect()}
+    assert set(got) == {day for day, *_ in exact}
+    for day, *counts in exact:
+        assert all(abs(a - b) <= max(1, 0.05 * b) for a, b in zip(got[day], counts))
