@@ -1,15 +1,16 @@
 """Streaming jobs over review deliveries, read from a landing folder.
 
-Reviews may be delivered more than once, and files may arrive in any order. Which reviews a job has
-seen is kept in the stream's own state, one small entry per review_id, so a batch costs what its
-own rows cost, and no result depends on the order of arrival. The copies of a review differ in
-``received_at`` alone. The state holds all reviews of the stream; for long streams, keep it on disk
+Reviews may be delivered more than once, the copies may differ, and files may arrive in any order.
+The first received copy of each review counts. It is kept in the stream's own state, with the columns
+that the job needs, so a batch costs what its own rows cost: it writes the reviews that are new, or
+whose first copy has turned out to be another, and reads nothing back. Results are taken from the
+newest row of each review. The state holds all reviews of the stream; for long streams, keep it on disk
 with Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,71 +30,60 @@ def review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _store_batches(stream: DataFrame, table: str, checkpoint: str, mode: str = "append",
-                   summed: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
-    """Run ``stream`` over all files that have landed, and write each batch to ``table`` as
-    ``summed`` returns it."""
-    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, epoch: epochs.write_epoch(summed(batch), table, epoch))
+def _first_copies(spark: SparkSession, landing: str, state_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Run the stream over all files that have landed, and return the first copy of every review,
+    with its ``received_at`` and ``columns``."""
+    table = f"{state_dir}/reviews"
+    first = review_stream(spark, landing).groupBy("review_id").agg(
+        F.min(F.struct("received_at", *columns)).alias("first"))
+    query = (first.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
+             .foreachBatch(lambda batch, epoch: epochs.write_epoch(
+                 batch.select("review_id", "first.*"), table, epoch))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return epochs.read_latest(spark, table, ["review_id"])
 
 
-def _on_time(late_after_seconds: int) -> Column:
-    """Whether a copy has a posting time and was received soon enough after it.
+def _published(result: DataFrame, state_dir: str) -> DataFrame:
+    """``result`` written as the job's table, in place of that of an earlier run."""
+    result.write.mode("overwrite").parquet(f"{state_dir}/result")
+    return result.sparkSession.read.schema(result.schema).parquet(f"{state_dir}/result")
 
-    A review's first copy is on time exactly if any of its copies is.
-    """
+
+def _on_time(late_after_seconds: int) -> Column:
+    """Whether a review has a posting time and was received soon enough after it."""
     return F.col("posted_at").isNotNull() & (
         seconds_between("posted_at", "received_at") <= late_after_seconds)
 
 
 def stream_review_dedup(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
-    """Keep the first received copy of every review in a clean table keyed by review_id.
-
-    A review is written when it first arrives, and again if a copy that was received earlier turns
-    up in a later file. Returns the clean table, with the newest row of each review.
-    """
+    """Keep the first received copy of every review in a clean table keyed by review_id."""
     rest = [name for name in schemas.USER_REVIEWS.names if name not in ("review_id", "received_at")]
-    first = review_stream(spark, landing).groupBy("review_id").agg(
-        F.min(F.struct("received_at", *rest)).alias("first"))
-    _store_batches(first, f"{state_dir}/reviews", f"{state_dir}/checkpoint", "update",
-                   lambda batch: batch.select("review_id", "first.*"))
-    return epochs.read_latest(spark, f"{state_dir}/reviews", ["review_id"]).select(
-        *schemas.USER_REVIEWS.names)
+    return _first_copies(spark, landing, state_dir, rest).select(*schemas.USER_REVIEWS.names)
 
 
 def stream_app_sentiment(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
-    """Running per-app count and mean of valid polarity, each review counted once.
-
-    Each batch stores the count and sum of its new reviews per app; the result adds them up.
-    """
-    valid = review_stream(spark, landing).select(
-        "review_id", "app", parse_numeric("sentiment_polarity").alias("p")).where(
-        F.col("app").isNotNull() & is_real_number("p")).dropDuplicates(["review_id"])
-    _store_batches(valid, f"{state_dir}/totals", f"{state_dir}/checkpoint",
-                   summed=lambda batch: batch.groupBy("app").agg(
-                       F.count(F.lit(1)).alias("n"), F.sum("p").alias("s")))
-    return epochs.read_epochs(spark, f"{state_dir}/totals").groupBy("app").agg(
-        F.sum("n").alias("valid_reviews"), (F.sum("s") / F.sum("n")).alias("average_polarity"))
+    """Per-app count and mean of valid polarity over all reviews so far, each counted once."""
+    first = _first_copies(spark, landing, state_dir, ["app", "sentiment_polarity"])
+    valid = first.select("app", parse_numeric("sentiment_polarity").alias("p")).where(
+        F.col("app").isNotNull() & is_real_number("p"))
+    return _published(valid.groupBy("app").agg(F.count(F.lit(1)).alias("valid_reviews"),
+                                               F.avg("p").alias("average_polarity")), state_dir)
 
 
 def daily_review_windows(spark: SparkSession, landing: str, state_dir: str,
                          late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Daily counts of reviews per (UTC posting day, sentiment), each review counted once.
+    """Counts of reviews per (UTC posting day, sentiment), each review counted once.
 
     Reviews without a posting time, or first received more than ``late_after_seconds`` after it,
-    are left out. Each batch stores the counts of its new reviews; the result adds them up.
+    are left out.
     """
-    on_time = review_stream(spark, landing).where(_on_time(late_after_seconds)).select(
-        "review_id", "sentiment", utc_day("posted_at").alias("day")).dropDuplicates(["review_id"])
-    _store_batches(on_time, f"{state_dir}/days", f"{state_dir}/checkpoint",
-                   summed=lambda batch: batch.groupBy("day", "sentiment").agg(
-                       F.count(F.lit(1)).alias("reviews")))
-    return epochs.read_epochs(spark, f"{state_dir}/days").groupBy("day", "sentiment").agg(
-        F.sum("reviews").alias("reviews"))
+    first = _first_copies(spark, landing, state_dir, ["sentiment", "posted_at"])
+    days = first.where(_on_time(late_after_seconds)).groupBy(
+        utc_day("posted_at").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("reviews"))
+    return _published(days, state_dir)
 
 
 def stream_complaint_bursts(spark: SparkSession, landing: str, state_dir: str,
@@ -103,29 +93,29 @@ def stream_complaint_bursts(spark: SparkSession, landing: str, state_dir: str,
     after the one before it.
 
     Reviews without an app or a posting time, and those first received more than
-    ``late_after_seconds`` after it, are left out. Each batch stores the bursts among its own new
-    reviews, single ones included. Those of different batches that touch are one burst; as each
-    has its ends and its count, they are joined without going back to the reviews.
+    ``late_after_seconds`` after it, are left out. Reviews are first joined to bursts within each
+    app and day, then those of neighbouring days where they touch, so no task needs all of an app's
+    reviews.
+    """
+    first = _first_copies(spark, landing, state_dir, ["app", "sentiment", "posted_at"])
+    negative = first.where((F.col("sentiment") == "Negative") & F.col("app").isNotNull()
+                           & _on_time(late_after_seconds))
+    single = negative.select("app", F.col("posted_at").alias("first_posted"),
+                             F.col("posted_at").alias("last_posted"), F.lit(1).alias("reviews"))
+    by_day = _joined_bursts(single, gap_seconds, utc_day("first_posted").alias("day"))
+    return _published(_joined_bursts(by_day, gap_seconds).where(F.col("reviews") >= 2), state_dir)
+
+
+def _joined_bursts(bursts: DataFrame, gap_seconds: int, *within: Column) -> DataFrame:
+    """Bursts (app, first_posted, last_posted, reviews) of an app that lie within the gap, made one.
+
+    Only those that also agree in ``within`` are joined.
     """
-    negative = review_stream(spark, landing).where(
-        (F.col("sentiment") == "Negative") & F.col("app").isNotNull()
-        & _on_time(late_after_seconds)).select("review_id", "app", "posted_at").dropDuplicates(
-        ["review_id"])
-    _store_batches(negative, f"{state_dir}/bursts", f"{state_dir}/checkpoint",
-                   summed=lambda batch: _joined_bursts(batch.select(
-                       "app", F.col("posted_at").alias("first_posted"),
-                       F.col("posted_at").alias("last_posted"), F.lit(1).alias("reviews")), gap_seconds))
-    return _joined_bursts(epochs.read_epochs(spark, f"{state_dir}/bursts"), gap_seconds).where(
-        F.col("reviews") >= 2)
-
-
-def _joined_bursts(bursts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Bursts (app, first_posted, last_posted, reviews) that lie within the gap, made one."""
     length = F.unix_micros("last_posted") - F.unix_micros("first_posted") + gap_seconds * 1_000_000
     window = F.session_window("first_posted", F.concat(length.cast("string"), F.lit(" microseconds")))
-    return bursts.groupBy("app", window).agg(
+    return bursts.groupBy("app", *within, window).agg(
         F.min("first_posted").alias("first_posted"), F.max("last_posted").alias("last_posted"),
-        F.sum("reviews").alias("reviews")).drop("session_window")
+        F.sum("reviews").alias("reviews")).select("app", "first_posted", "last_posted", "reviews")
 
 
 # Reference SQL (DuckDB) over a ``user_reviews`` view: the final tables of the streams.

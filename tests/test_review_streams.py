@@ -20,7 +20,7 @@ LABELS = ("Negative", "Negative", "Positive", None)
 
 
 def _made_up(n=400):
-    """Reviews of three apps, a third of them delivered twice, in eight files of mixed times."""
+    """Reviews of three apps, a third of them delivered twice with some changes."""
     pick, rows = random.Random(3), []
     for i in range(n):
         posted = None if i % 40 == 7 else START + dt.timedelta(minutes=pick.randrange(12_000))
@@ -29,7 +29,8 @@ def _made_up(n=400):
                pick.choice(("0.5", "-0.25", "nan", None)), "0.5", posted)
         rows.append((*row, sent))
         if i % 3 == 0:
-            rows.append((*row, sent + dt.timedelta(hours=pick.randrange(1, 200))))
+            later = (*row[:3], pick.choice(LABELS), *row[4:6], posted if i % 2 else None)
+            rows.append((*later, sent + dt.timedelta(hours=pick.randrange(1, 200))))
     pick.shuffle(rows)
     return rows
 
