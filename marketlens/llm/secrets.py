@@ -120,9 +120,8 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataF
     spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in LEDGER.items())
                           ).write.mode("append").parquet(ledger)
     names = [rule.name for rule in rules]
-    seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select("blob", F.explode("rules").alias("rule")
-                                                            ).groupBy("blob").agg(
-        F.collect_set("rule").alias("seen"))
+    seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).groupBy("blob").agg(
+        F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
     blobs = docs.select(blob_of().alias("blob"), F.coalesce("text", F.lit("")).alias("text")
                         ).dropDuplicates(["blob"])
     unseen = blobs.join(seen, "blob", "left").withColumn(
@@ -134,16 +133,15 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataF
         F.array_sort(F.concat(*(_spans(i, r) for i, r in enumerate(rules)))).alias("spans"))
     found.write.mode("append").parquet(ledger)
 
-    order = {rule.kind: i for i, rule in enumerate(rules)}
+    number = F.create_map(*(F.lit(x) for i, rule in enumerate(rules) for x in (rule.kind, i)))
+    kinds = F.transform(F.array_intersect("rules", F.array(*map(F.lit, names))),
+                        lambda name: F.substring_index(name, "@", 1))
+    own = F.transform(F.filter("spans", lambda s: F.array_contains(kinds, s["kind"])), lambda s: F.struct(
+        s["start"].alias("start"), F.element_at(number, s["kind"]).alias("kind_no"),
+        s["kind"].alias("kind"), s["end"].alias("end")))
     known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.size("spans") > 0)
-    current = known.select("blob", F.explode("spans").alias("span"), "rules").where(
-        F.exists("rules", lambda name: name.isin(names)
-                 & (F.substring_index(name, "@", 1) == F.col("span.kind"))))
-    number = F.element_at(F.create_map(*(F.lit(x) for pair in order.items() for x in pair)),
-                          F.col("span.kind"))
-    return current.groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
-        F.col("span.start").alias("start"), number.alias("kind_no"),
-        F.col("span.kind").alias("kind"), F.col("span.end").alias("end")))).alias("spans"))
+    return known.select("blob", own.alias("own")).where(F.size("own") > 0).groupBy("blob").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("own")))).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
