@@ -150,10 +150,12 @@ def with_neighbours(rows: DataFrame, job: str, chunk_rows: int = CHUNK_ROWS) ->
     compared once more among themselves.
     """
     order = ["head", "words", "doc_id", "at"]
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    names = [name for name in rows.columns if name != "words"]
-    schema = ", ".join([*(f"{name} {rows.schema[name].dataType.simpleString()}" for name in names),
-                        f"more int, other_doc_id {kind}, other_at int, open boolean"])
+    added = ["more", "other_doc_id", "other_at"]
+
+    def schema(rows: DataFrame) -> str:
+        kinds = {name: rows.schema[name].dataType.simpleString() for name in rows.columns if name != "words"}
+        kinds |= {"more": "int", "other_doc_id": kinds["doc_id"], "other_at": "int", "open": "boolean"}
+        return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
 
     def run(most: float, keep_open: bool):
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,10 +182,16 @@ def with_neighbours(rows: DataFrame, job: str, chunk_rows: int = CHUNK_ROWS) ->
         return compare
 
     first = stored(rows.sort(*order).mapInArrow(
-        run(chunk_rows, True), f"{schema}, words array<long>"), job)
-    ends = first.where("open").select(*rows.columns).repartition("head").sortWithinPartitions(*order)
+        run(chunk_rows, True), f"{schema(rows)}, words array<long>"), job)
+    ends = first.where("open").select(*rows.columns)
+    # A document may repeat a line very often. Its suffixes that agree in all words are compared once.
+    alike = ends.groupBy("head", "words", "doc_id").agg(F.min("at").alias("at")).withColumn(
+        "same_words", F.col("words"))
+    found = alike.repartition("head").sortWithinPartitions(*order).mapInArrow(
+        run(float("inf"), False), schema(alike)).select(
+        "head", F.col("same_words").alias("words"), "doc_id", *added)
     return first.where("more is not null").drop("words", "open").unionByName(
-        ends.mapInArrow(run(float("inf"), False), schema).drop("open"))
+        ends.join(found, ["head", "words", "doc_id"]).drop("words"))
 
 
 def repeated_passages(docs: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
