@@ -21,7 +21,7 @@ from marketlens.operators import catalog_reports as reports
 from marketlens.operators import listing_history as hist
 from marketlens.operators import ordered, review_facts, review_search
 from marketlens.operators import review_reports as rrep
-from marketlens.operators import graph, learning, quality, similarity, sketches
+from marketlens.operators import change_points, graph, learning, lookalikes, quality, similarity, sketches
 from marketlens.plans import history, incremental, ingest, publish
 from marketlens.sources import exports, sinks
 from marketlens.operators import relational as rel
@@ -456,6 +456,15 @@ def app_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.app_name_collisions(_listings(spark, data_dir), _reviews(spark, data_dir))
 
 
+def copycat_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog apps whose names are at most two edits from that of a more reviewed app."""
+    return lookalikes.copycat_apps(_catalog(spark, data_dir))
+
+
+def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an app's review sentiment shifted for good."""
+    return change_points.sentiment_change_points(_reviews(spark, data_dir))
+
 
 # ---------------------------------------------------------------- exports, sinks and publishing
 

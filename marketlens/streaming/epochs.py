@@ -36,3 +36,18 @@ def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFra
     latest = df.groupBy(*keys).agg(F.max(F.struct("epoch", F.struct(*cols).alias("r")))
                                    .alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.r.{c}").alias(c) for c in cols])
+
+
+def upserted(rows: DataFrame, keys: Sequence[str], state_dir: str, name: str) -> DataFrame:
+    """Run a streaming aggregation over all input that has arrived, and return its newest row per key.
+
+    Each batch writes the rows that it changed to the table ``name`` of ``state_dir``.
+    """
+    table = f"{state_dir}/{name}"
+    query = (rows.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
+             .foreachBatch(lambda batch, epoch: write_epoch(batch, table, epoch))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_latest(rows.sparkSession, table, keys)

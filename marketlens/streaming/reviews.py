@@ -30,29 +30,21 @@ def review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _first_copies(spark: SparkSession, landing: str, state_dir: str, columns: Sequence[str]) -> DataFrame:
+def first_copies_so_far(spark: SparkSession, landing: str, state_dir: str, columns: Sequence[str]) -> DataFrame:
     """Run the stream over all files that have landed, and return the first copy of every review,
     with its ``received_at`` and ``columns``."""
-    table = f"{state_dir}/reviews"
     first = review_stream(spark, landing).groupBy("review_id").agg(
         F.min(F.struct("received_at", *columns)).alias("first"))
-    query = (first.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(lambda batch, epoch: epochs.write_epoch(
-                 batch.select("review_id", "first.*"), table, epoch))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return epochs.read_latest(spark, table, ["review_id"])
+    return epochs.upserted(first.select("review_id", "first.*"), ["review_id"], state_dir, "reviews")
 
 
-def _published(result: DataFrame, state_dir: str) -> DataFrame:
+def published(result: DataFrame, state_dir: str) -> DataFrame:
     """``result`` written as the job's table, in place of that of an earlier run."""
     result.write.mode("overwrite").parquet(f"{state_dir}/result")
     return result.sparkSession.read.schema(result.schema).parquet(f"{state_dir}/result")
 
 
-def _on_time(late_after_seconds: int) -> Column:
+def on_time(late_after_seconds: int) -> Column:
     """Whether a review has a posting time and was received soon enough after it."""
     return F.col("posted_at").isNotNull() & (
         seconds_between("posted_at", "received_at") <= late_after_seconds)
@@ -61,16 +53,16 @@ def _on_time(late_after_seconds: int) -> Column:
 def stream_review_dedup(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
     """Keep the first received copy of every review in a clean table keyed by review_id."""
     rest = [name for name in schemas.USER_REVIEWS.names if name not in ("review_id", "received_at")]
-    return _first_copies(spark, landing, state_dir, rest).select(*schemas.USER_REVIEWS.names)
+    return first_copies_so_far(spark, landing, state_dir, rest).select(*schemas.USER_REVIEWS.names)
 
 
 def stream_app_sentiment(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
     """Per-app count and mean of valid polarity over all reviews so far, each counted once."""
-    first = _first_copies(spark, landing, state_dir, ["app", "sentiment_polarity"])
+    first = first_copies_so_far(spark, landing, state_dir, ["app", "sentiment_polarity"])
     valid = first.select("app", parse_numeric("sentiment_polarity").alias("p")).where(
         F.col("app").isNotNull() & is_real_number("p"))
-    return _published(valid.groupBy("app").agg(F.count(F.lit(1)).alias("valid_reviews"),
-                                               F.avg("p").alias("average_polarity")), state_dir)
+    return published(valid.groupBy("app").agg(F.count(F.lit(1)).alias("valid_reviews"),
+                                              F.avg("p").alias("average_polarity")), state_dir)
 
 
 def daily_review_windows(spark: SparkSession, landing: str, state_dir: str,
@@ -80,10 +72,10 @@ def daily_review_windows(spark: SparkSession, landing: str, state_dir: str,
     Reviews without a posting time, or first received more than ``late_after_seconds`` after it,
     are left out.
     """
-    first = _first_copies(spark, landing, state_dir, ["sentiment", "posted_at"])
-    days = first.where(_on_time(late_after_seconds)).groupBy(
+    first = first_copies_so_far(spark, landing, state_dir, ["sentiment", "posted_at"])
+    days = first.where(on_time(late_after_seconds)).groupBy(
         utc_day("posted_at").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("reviews"))
-    return _published(days, state_dir)
+    return published(days, state_dir)
 
 
 def stream_complaint_bursts(spark: SparkSession, landing: str, state_dir: str,
@@ -97,13 +89,13 @@ def stream_complaint_bursts(spark: SparkSession, landing: str, state_dir: str,
     app and day, then those of neighbouring days where they touch, so no task needs all of an app's
     reviews.
     """
-    first = _first_copies(spark, landing, state_dir, ["app", "sentiment", "posted_at"])
+    first = first_copies_so_far(spark, landing, state_dir, ["app", "sentiment", "posted_at"])
     negative = first.where((F.col("sentiment") == "Negative") & F.col("app").isNotNull()
-                           & _on_time(late_after_seconds))
+                           & on_time(late_after_seconds))
     single = negative.select("app", F.col("posted_at").alias("first_posted"),
                              F.col("posted_at").alias("last_posted"), F.lit(1).alias("reviews"))
     by_day = _joined_bursts(single, gap_seconds, utc_day("first_posted").alias("day"))
-    return _published(_joined_bursts(by_day, gap_seconds).where(F.col("reviews") >= 2), state_dir)
+    return published(_joined_bursts(by_day, gap_seconds).where(F.col("reviews") >= 2), state_dir)
 
 
 def _joined_bursts(bursts: DataFrame, gap_seconds: int, *within: Column) -> DataFrame:

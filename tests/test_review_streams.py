@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.operators.ordered import first_copies
+from marketlens.streaming import releases
 from marketlens.streaming import reviews as streams
 from tests.conftest import assert_same_rows
 from tests.test_restarts import _land
@@ -105,3 +106,44 @@ def test_a_burst_goes_on_for_exactly_an_hour(spark, after, n_bursts):
         "app", F.timestamp_micros("at").alias("first_posted"),
         F.timestamp_micros("at").alias("last_posted"), F.lit(1).alias("reviews"))
     assert streams._joined_bursts(rows, 3600).count() == n_bursts
+
+
+@pytest.mark.parametrize("ahead", ["listings", "reviews"])
+def test_reviews_meet_the_releases_of_the_week_before(spark, tmp_path, ahead):
+    rows, pick = _made_up(), random.Random(4)
+    listings = [(pick.choice(("Alpha", "Bravo", None)), *[None] * 10,
+                 pick.choice((f"1.{pick.randrange(20)}", "Varies with device", None)), None,
+                 START + dt.timedelta(minutes=pick.randrange(-20_000, 12_000))) for _ in range(60)]
+    listings.append(("Alpha", *[None] * 10, "9.0", None, rows[0][6] or START))
+    folders = {name: f"{tmp_path}/{name}" for name in ("listings", "reviews")}
+    behind = next(name for name in folders if name != ahead)
+    for step in range(4):
+        for name, own, schema in (("listings", listings, schemas.LISTINGS),
+                                  ("reviews", rows, schemas.USER_REVIEWS)):
+            parts = {ahead: [own[0::2], own[1::2], [], []], behind: [own[0::4], own[1::4], own[2::4], own[3::4]]}
+            if parts[name][step]:
+                _land(spark, folders[name], step, parts[name][step], schema)
+        if step != 1:
+            out = releases.stream_listing_review_join(spark, *folders.values(), f"{tmp_path}/state")
+    released = {}
+    for row in listings:
+        if row[0] and row[11] not in (None, "Varies with device"):
+            released[row[0], row[11]] = min(row[13], released.get((row[0], row[11]), row[13]))
+    expected = [(r.review_id, app, version, at, r.posted_at, r.sentiment)
+                for r in first_copies(spark.createDataFrame(rows, schemas.USER_REVIEWS)).collect()
+                for (app, version), at in released.items()
+                if r.app == app and r.posted_at and r.received_at - r.posted_at <= dt.timedelta(hours=48)
+                and dt.timedelta(0) <= r.posted_at.astimezone(dt.timezone.utc) - at <= dt.timedelta(days=7)]
+    assert len(expected) > 50
+    assert_same_rows(out, [(*r[:4], r[4].astimezone(dt.timezone.utc), r[5]) for r in expected])
+
+
+@pytest.mark.parametrize(("micros", "n_pairs"), [(-1, 0), (0, 1), (604_800_000_000, 1), (604_800_000_001, 0)])
+def test_a_release_counts_for_exactly_a_week(spark, micros, n_pairs):
+    at = 1_520_000_000_000_000
+    release = spark.range(1).select(F.lit("Alpha").alias("app"), F.lit("1.0").alias("current_ver"),
+                                    F.timestamp_micros(F.lit(at)).alias("released_at"))
+    review = spark.range(1).select(F.lit(1).alias("review_id"), F.lit("Alpha").alias("app"),
+                                   F.lit(None).cast("string").alias("sentiment"),
+                                   F.timestamp_micros(F.lit(at + micros)).alias("posted_at"))
+    assert releases.reactions(release, review).count() == n_pairs
