@@ -21,7 +21,7 @@ from marketlens.operators import catalog_reports as reports
 from marketlens.operators import listing_history as hist
 from marketlens.operators import ordered, review_facts, review_search
 from marketlens.operators import review_reports as rrep
-from marketlens.operators import change_points, graph, learning, lookalikes, quality, similarity, sketches
+from marketlens.operators import change_points, graph, learning, lookalikes, neighbors, quality, similarity, sketches
 from marketlens.plans import history, incremental, ingest, publish
 from marketlens.sources import exports, sinks
 from marketlens.operators import relational as rel
@@ -461,6 +461,11 @@ def copycat_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes.copycat_apps(_catalog(spark, data_dir))
 
 
+def similar_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each catalog app, the ten apps most like it."""
+    return neighbors.similar_apps(catalog_with_sentiment(spark, data_dir))
+
+
 def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an app's review sentiment shifted for good."""
     return change_points.sentiment_change_points(_reviews(spark, data_dir))
