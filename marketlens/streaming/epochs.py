@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Parquet that a batch takes in. Its cost is mostly its own rows' then, however many files hold them.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, landing: str, schema: StructType,
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Parquet files dropped into ``landing`` as a stream, oldest file first."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -27,27 +37,20 @@ def read_epochs(spark: SparkSession, table: str, before: int | None = None) -> D
     return df if before is None else df.where(F.col("epoch") < before)
 
 
-def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame | None:
-    """Per key, the row written by the latest batch (an upsert table read on merge)."""
-    df = read_epochs(spark, table)
-    if df is None:
-        return None
-    cols = [c for c in df.columns if c not in keys and c != "epoch"]
-    latest = df.groupBy(*keys).agg(F.max(F.struct("epoch", F.struct(*cols).alias("r")))
-                                   .alias("_l"))
-    return latest.select(*keys, *[F.col(f"_l.r.{c}").alias(c) for c in cols])
-
-
-def upserted(rows: DataFrame, keys: Sequence[str], state_dir: str, name: str) -> DataFrame:
-    """Run a streaming aggregation over all input that has arrived, and return its newest row per key.
+def collected(rows: DataFrame, reduced: Callable[[DataFrame], DataFrame], state_dir: str,
+              name: str) -> DataFrame:
+    """Take in all files that have landed for the stream ``rows``, and return what ``reduced`` makes
+    of everything so far.
 
-    Each batch writes the rows that it changed to the table ``name`` of ``state_dir``.
+    ``reduced`` keeps some rows per key. Applied to its own results of several parts, it must
+    return what it would for all their rows at once. Each batch appends its reduced rows to the table
+    ``name`` of ``state_dir`` and reads nothing back, so it costs what its own rows cost.
     """
     table = f"{state_dir}/{name}"
-    query = (rows.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(lambda batch, epoch: write_epoch(batch, table, epoch))
+    query = (rows.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+             .foreachBatch(lambda batch, epoch: write_epoch(reduced(batch), table, epoch))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_latest(rows.sparkSession, table, keys)
+    return reduced(read_epochs(rows.sparkSession, table).drop("epoch"))

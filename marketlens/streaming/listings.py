@@ -3,47 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators.listing_history import latest_listing_preference
+from marketlens.operators.listing_history import LATEST_LISTING_PER_APP_SQL, latest_listing_per_app
 from marketlens.streaming import epochs
 
-_PAYLOAD = [c for c in schemas.LISTINGS.names if c != "app"]
 
-
-def stream_listing_upserts(spark: SparkSession, landing: str, state_dir: str,
-                           files_per_batch: int = 1) -> DataFrame:
+def stream_listing_upserts(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
     """Keep, per app, the listing with the latest scrape (ties as in the batch query).
 
-    The streaming aggregate holds one preferred row per app in its state, so a row arriving
-    late with an older scrape time changes nothing. Apps whose preferred row changed are
-    upserted per batch; the table is read as the latest upsert of every app.
+    Each batch upserts the latest listing of the apps among its rows. The table is read as the latest
+    of an app's upserts, so a row arriving late with an older scrape time changes nothing.
     """
-    table = f"{state_dir}/latest"
-    stream = (spark.readStream.schema(schemas.LISTINGS)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    best = stream.where(F.col("app").isNotNull()).groupBy("app").agg(
-        F.min(F.struct(F.struct(*latest_listing_preference()).alias("pref"),
-                       F.struct(*_PAYLOAD).alias("row"))).alias("_best"))
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        epochs.write_epoch(batch.select("app", *[F.col(f"_best.row.{c}").alias(c)
-                                                 for c in _PAYLOAD]), table, epoch)
-
-    query = (best.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return epochs.read_latest(spark, table, ["app"]).select(*schemas.LISTINGS.names)
-
-
-def _latest_listing_sql() -> str:
-    from marketlens.operators.listing_history import LATEST_LISTING_PER_APP_SQL
-    return LATEST_LISTING_PER_APP_SQL
+    listings = epochs.file_stream(spark, landing, schemas.LISTINGS)
+    return epochs.collected(listings, latest_listing_per_app, state_dir, "latest").select(
+        *schemas.LISTINGS.names)
 
 
 # Reference SQL (DuckDB) over a ``listings`` view: the final table of the upsert stream.
-STREAM_LISTING_UPSERTS_SQL = _latest_listing_sql()
+STREAM_LISTING_UPSERTS_SQL = LATEST_LISTING_PER_APP_SQL

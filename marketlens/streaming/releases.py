@@ -1,6 +1,6 @@
 """Reactions to releases: a stream of listings joined with a stream of reviews.
 
-Either stream may run ahead, and files may arrive in any order. Each keeps its own state: when every
+Either stream may run ahead, and files may arrive in any order. Each keeps its own table: when every
 app version was first seen, and the first copy of every review. A run takes in all files that
 have landed for both and then publishes the pairs, so a restart neither loses nor repeats any.
 """
@@ -21,9 +21,9 @@ NO_VERSION = "Varies with device"
 
 
 def release_times(listings: DataFrame) -> DataFrame:
-    """(app, current_ver, released_at): when each version of an app was first seen."""
+    """(app, current_ver, scraped_at): when each version of an app was first seen."""
     return listings.where(F.col("app").isNotNull() & (F.col("current_ver") != NO_VERSION)).groupBy(
-        "app", "current_ver").agg(F.min("scraped_at").alias("released_at"))
+        "app", "current_ver").agg(F.min("scraped_at").alias("scraped_at"))
 
 
 def reactions(releases: DataFrame, reviews: DataFrame, within_days: int = WITHIN_DAYS) -> DataFrame:
@@ -40,16 +40,14 @@ def reactions(releases: DataFrame, reviews: DataFrame, within_days: int = WITHIN
 
 
 def stream_listing_review_join(spark: SparkSession, listing_landing: str, review_landing: str,
-                               state_dir: str, files_per_batch: int = 1) -> DataFrame:
+                               state_dir: str) -> DataFrame:
     """The ``reactions`` among all listings and reviews that have landed so far.
 
     Reviews without an app or a posting time, and those first received more than 48 hours after
     it, are left out.
     """
-    listings = (spark.readStream.schema(schemas.LISTINGS)
-                .option("maxFilesPerTrigger", files_per_batch).parquet(listing_landing))
-    releases = epochs.upserted(release_times(listings), ["app", "current_ver"], f"{state_dir}/listings",
-                               "releases")
+    releases = epochs.collected(epochs.file_stream(spark, listing_landing, schemas.LISTINGS), release_times,
+                                f"{state_dir}/listings", "releases").withColumnRenamed("scraped_at", "released_at")
     first = review_streams.first_copies_so_far(spark, review_landing, f"{state_dir}/reviews",
                                                ["app", "sentiment", "posted_at"])
     on_time = first.where(review_streams.on_time(review_streams.LATE_AFTER_SECONDS))

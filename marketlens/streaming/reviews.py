@@ -1,11 +1,10 @@
 """Streaming jobs over review deliveries, read from a landing folder.
 
 Reviews may be delivered more than once, the copies may differ, and files may arrive in any order.
-The first received copy of each review counts. It is kept in the stream's own state, with the columns
-that the job needs, so a batch costs what its own rows cost: it writes the reviews that are new, or
-whose first copy has turned out to be another, and reads nothing back. Results are taken from the
-newest row of each review. The state holds all reviews of the stream; for long streams, keep it on disk
-with Spark's RocksDB state store.
+The first received copy of each review counts. Each batch appends the first copies among its own rows,
+with the columns that the job needs, to a table; it reads nothing back and keeps no state in memory.
+A review that is delivered again in a later batch has several rows there, the first of which counts
+when results are taken.
 """
 
 from __future__ import annotations
@@ -24,18 +23,14 @@ LATE_AFTER_SECONDS = 48 * 3600
 BURST_GAP_SECONDS = 3600
 
 
-def review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Reviews as a stream from Parquet files dropped into ``landing``, oldest file first."""
-    return (spark.readStream.schema(schemas.USER_REVIEWS)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-
-
 def first_copies_so_far(spark: SparkSession, landing: str, state_dir: str, columns: Sequence[str]) -> DataFrame:
     """Run the stream over all files that have landed, and return the first copy of every review,
     with its ``received_at`` and ``columns``."""
-    first = review_stream(spark, landing).groupBy("review_id").agg(
-        F.min(F.struct("received_at", *columns)).alias("first"))
-    return epochs.upserted(first.select("review_id", "first.*"), ["review_id"], state_dir, "reviews")
+    def first(reviews: DataFrame) -> DataFrame:
+        return reviews.groupBy("review_id").agg(F.min(F.struct("received_at", *columns)).alias("first")).select(
+            "review_id", "first.*")
+
+    return epochs.collected(epochs.file_stream(spark, landing, schemas.USER_REVIEWS), first, state_dir, "reviews")
 
 
 def published(result: DataFrame, state_dir: str) -> DataFrame:

@@ -100,6 +100,22 @@ def test_bursts_join_across_batches(landed):
                       for app, a, b, n in bursts])
 
 
+@pytest.mark.parametrize("job", [
+    releases.stream_listing_review_join,
+])
+def test_many_small_files_are_taken_in_at_once(spark, tmp_path, job):
+    folders = [str(tmp_path / "reviews")]
+    if job is releases.stream_listing_review_join:
+        folders.insert(0, str(tmp_path / "listings"))
+        listing = ("Alpha", *[None] * 10, "1.0", None, START)
+        for i in range(3):
+            _land(spark, folders[0], i, [listing], schemas.LISTINGS)
+    for i in range(3):
+        _land(spark, folders[-1], i, _made_up(50)[i::3], schemas.USER_REVIEWS)
+    assert job(spark, *folders, str(tmp_path / "state")).count() > 0
+    assert len(list((tmp_path / "state").rglob("epoch=*"))) == len(folders)
+
+
 @pytest.mark.parametrize(("after", "n_bursts"), [(3_600_000_000, 1), (3_600_000_001, 2)])
 def test_a_burst_goes_on_for_exactly_an_hour(spark, after, n_bursts):
     rows = spark.createDataFrame([("Alpha", 0), ("Alpha", after)], "app string, at long").select(
