@@ -102,6 +102,7 @@ def test_bursts_join_across_batches(landed):
 
 @pytest.mark.parametrize("job", [
     releases.stream_listing_review_join,
+    streams.stream_complaint_bursts,
     streams.stream_review_dedup,
 ])
 def test_many_small_files_are_taken_in_at_once(spark, tmp_path, job):
