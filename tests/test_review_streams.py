@@ -102,6 +102,7 @@ def test_bursts_join_across_batches(landed):
 
 @pytest.mark.parametrize("job", [
     releases.stream_listing_review_join,
+    streams.stream_app_sentiment,
     streams.daily_review_windows,
     streams.stream_complaint_bursts,
     streams.stream_review_dedup,
