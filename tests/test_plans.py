@@ -1,5 +1,7 @@
 """Physical-plan properties of the core job, and invariance to input order and partitioning."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from marketlens import jobs
@@ -41,6 +43,12 @@ def test_delay_percentiles_read_reviews_in_two_passes(spark, sf001):
     assert _plan(jobs.arrival_delay_percentiles(spark, sf001)).count("FileScan parquet") <= 4
 
 
+def test_complaint_words_move_no_rows_per_app_and_word(spark, sf001):
+    plan = _plan(jobs.complaint_words(spark, sf001))
+    assert re.search(r"hashpartitioning\(category#\d+, word#", plan)
+    assert not re.search(r"hashpartitioning\(app#\d+, word#", plan)
+
+
 def test_results_do_not_depend_on_order_or_partitions(spark, sf001):
     listings = tables.listings(spark, sf001)
     reviews = tables.user_reviews(spark, sf001)
