@@ -49,6 +49,11 @@ def test_complaint_words_move_no_rows_per_app_and_word(spark, sf001):
     assert not re.search(r"hashpartitioning\(app#\d+, word#", plan)
 
 
+def test_copycats_send_no_table_of_names_to_every_task(spark, sf001):
+    plan = _plan(jobs.copycat_apps(spark, sf001))
+    assert plan.count("SortMergeJoin") >= 3 and "Broadcast" not in plan
+
+
 def test_results_do_not_depend_on_order_or_partitions(spark, sf001):
     listings = tables.listings(spark, sf001)
     reviews = tables.user_reviews(spark, sf001)
