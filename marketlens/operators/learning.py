@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import is_real_number, parse_numeric
+from marketlens.llm.tables import stored
 from marketlens.operators.review_reports import LABELS
 
 TEXT = "translated_review"
@@ -41,23 +42,29 @@ def _words() -> RegexTokenizer:
                           toLowercase=True)
 
 
-def _text_features(num_features: int = 1 << 16) -> list:
-    """Words and word pairs, hashed, weighted by IDF (for the label classifier)."""
-    return [
+def _term_counts(num_features: int = 1 << 16) -> PipelineModel:
+    """Counts of words and word pairs, hashed (for the label classifier)."""
+    return PipelineModel(stages=[
         _words(),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-    ]
+    ])
 
 
 def fit_sentiment_classifier(train: DataFrame) -> PipelineModel:
-    """Multinomial logistic regression from text to sentiment label."""
+    """Multinomial logistic regression from text to sentiment label, terms weighted by IDF.
+
+    Fitting reads the terms several times, so they are counted once and stored.
+    """
+    terms = _term_counts()
+    counted = stored(terms.transform(train).select("sentiment", "tf"), "sentiment_classifier")
     indexer = StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc")
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001,
                             family="multinomial")
-    return Pipeline(stages=[indexer, *_text_features(), lr]).fit(train)
+    labels, *weights = Pipeline(stages=[indexer, idf, lr]).fit(counted).stages
+    return PipelineModel(stages=[labels, *terms.stages, *weights])
 
 
 def predict_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:

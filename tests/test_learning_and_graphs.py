@@ -6,7 +6,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.operators import graph, ordered, similarity
+from marketlens.operators import graph, learning, ordered, similarity
 
 
 def test_sentiment_classifier_held_out_accuracy(spark, sf0001):
@@ -113,3 +113,19 @@ def test_genre_components_consistent(spark, sf0001):
         assert r.component <= r.genre
     for r in rows:
         assert r.component_size == len(sizes[r.component])
+
+
+def test_fitting_the_classifier_reads_the_reviews_once(spark):
+    # Made-up reviews.
+    rows = [(f"{word} app number {i}", label) for i in range(20)
+            for word, label in (("good", "Positive"), ("bad", "Negative"), ("plain", "Neutral"))]
+    reviews = spark.createDataFrame(rows, "translated_review string, sentiment string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    learning.fit_sentiment_classifier(reviews.mapInPandas(counted, reviews.schema))
+    assert read.value == len(rows)
