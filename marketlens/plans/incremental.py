@@ -135,10 +135,14 @@ def _applied(spark: SparkSession, state_dir: str) -> list[dict[str, str]]:
 
 
 def _apps_of_day(groups: DataFrame, day: str) -> DataFrame:
-    """The catalog rows of the apps that ``day`` lists, from all of their ``groups``."""
-    listed = groups.where(F.col("day") == day).select(F.col("app").alias("own"))
-    rows = groups.join(listed, F.col("app").eqNullSafe(F.col("own")), "left_semi").repartition(
-        *SPREAD)
+    """The catalog rows of the apps that ``day`` lists, from all of their ``groups``.
+
+    Every task gets the hashes of the day's apps, so that only these apps' groups are moved. An app that
+    shares a hash with one of them comes along and gets the row that it has already.
+    """
+    app = F.xxhash64("app")
+    listed = groups.where(F.col("day") == day).select(app.alias("own")).distinct()
+    rows = groups.join(F.broadcast(listed), app == F.col("own"), "left_semi").repartition(*SPREAD)
     return cat.preferred_rows(_merged_again(rows)).withColumn(
         "listed", F.coalesce(has_known_size_unit("size"), F.lit(False))).withColumn(
         "size", size_in_mb("size"))

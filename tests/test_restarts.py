@@ -121,6 +121,26 @@ def test_a_day_reads_only_the_buckets_of_its_apps(spark, tmp_folder, monkeypatch
     assert [len(buckets) for buckets in read] == [2, 2, 2, 2]
 
 
+def test_a_day_moves_only_the_groups_of_its_apps(spark, tmp_folder, monkeypatch):
+    plans, original, threshold = [], incremental._apps_of_day, "spark.sql.autoBroadcastJoinThreshold"
+
+    def watched(groups, day):
+        rows = original(groups, day)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(incremental, "_apps_of_day", watched)
+    before = spark.conf.get(threshold)
+    # Groups of a large catalog are above any threshold.
+    spark.conf.set(threshold, "-1")
+    try:
+        incremental.incremental_catalog_merge(spark, spark.createDataFrame(LISTING_ROWS, schemas.LISTINGS),
+                                              tmp_folder, stop_after=1)
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def _reviews(rows):
     return [(rid, app, text, "Positive", pol, "0.5", _ts(d, 1), _ts(d, h))
             for rid, app, text, pol, d, h in rows]
