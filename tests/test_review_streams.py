@@ -115,7 +115,7 @@ def test_many_small_files_are_taken_in_at_once(spark, tmp_path, job):
         for i in range(3):
             _land(spark, folders[0], i, [listing], schemas.LISTINGS)
     for i in range(3):
-        _land(spark, folders[-1], i, _made_up(50)[i::3], schemas.USER_REVIEWS)
+        _land(spark, folders[-1], i, _made_up()[i::3], schemas.USER_REVIEWS)
     assert job(spark, *folders, str(tmp_path / "state")).count() > 0
     assert len(list((tmp_path / "state").rglob("epoch=*"))) == len(folders)
 
