@@ -2,6 +2,7 @@
 brute-force versions computed in plain Python on small inputs."""
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -67,6 +68,24 @@ def test_near_duplicates_match_brute_force(spark, sf0001):
     assert got == want
 
 
+def test_reviews_of_few_words_meet_few_others(spark):
+    """Made-up word sets from a small vocabulary, with long ones: all similar pairs meet, few others do."""
+    pick, vocabulary = random.Random(5), [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(90)]
+    sets = {tuple(sorted(pick.sample(vocabulary, pick.choice((9, 13, 14, 15, 16, 17))))) for _ in range(1200)}
+    sets |= {tuple(sorted(pick.sample(vocabulary, pick.randrange(76, 89)))) for _ in range(30)}
+    sets |= {tuple(sorted({*own[1:], pick.choice(vocabulary)})) for own in sorted(sets)[::3]}
+    numbered = list(enumerate(sorted(sets)))
+    rows = spark.createDataFrame(numbered, "rep long, words array<string>")
+    left, right = (similarity.set_parts(rows, 0.8, with_larger) for with_larger in (True, False))
+    met = left.withColumnRenamed("rep", "other").join(right, "part").where("rep <> other").select(
+        F.least("rep", "other"), F.greatest("rep", "other")).distinct()
+    met = {tuple(pair) for pair in met.collect()}
+    alike = {(a, b) for b, two in numbered for a, one in numbered[:b]
+             if len({*one} & {*two}) >= 0.8 * len({*one, *two})}
+    assert len(alike) > 300 and alike <= met
+    assert len(met) < 0.05 * len(numbered) ** 2 / 2
+
+
 def test_short_near_duplicates_are_found(spark):
     rows = spark.createDataFrame([(1, "a b c d"), (2, "a b c d e"), (3, "a b c")],
                                  f"review_id long, {similarity.TEXT} string")
