@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import neighbors
 
@@ -49,3 +50,13 @@ def test_nearest_apps_are_found(spark, n, stretch, least):
         own.sort()
         assert [rank for rank, *_ in own] == list(range(1, len(own) + 1))
         assert [item[1:] for item in own] == sorted({item[1:] for item in own})
+
+
+def test_values_that_change_when_computed_again_lose_no_app(spark):
+    """A mean may differ in its last digits each time; here half of the made-up polarities differ wholly."""
+    changing = F.udf(lambda: random.SystemRandom().random(), "double").asNondeterministic()
+    catalog = spark.createDataFrame([row[:6] for row in _catalog(40)], "app string, genres array<string>, "
+                                    "rating double, reviews long, size double, price double").withColumn(
+        "average_sentiment_polarity", F.when(F.col("reviews") % 2 == 0, changing()).otherwise(0.5))
+    found = neighbors.similar_apps(catalog).collect()
+    assert len(found) == 400 and len({row.app for row in found}) == 40
