@@ -44,7 +44,8 @@ def collected(rows: DataFrame, reduced: Callable[[DataFrame], DataFrame], state_
 
     ``reduced`` keeps some rows per key. Applied to its own results of several parts, it must
     return what it would for all their rows at once. Each batch appends its reduced rows to the table
-    ``name`` of ``state_dir`` and reads nothing back, so it costs what its own rows cost.
+    ``name`` of ``state_dir`` and reads nothing back, so it costs what its own rows cost. The rows
+    of a single batch are reduced already and are returned as stored.
     """
     table = f"{state_dir}/{name}"
     query = (rows.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -53,4 +54,6 @@ def collected(rows: DataFrame, reduced: Callable[[DataFrame], DataFrame], state_
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return reduced(read_epochs(rows.sparkSession, table).drop("epoch"))
+    stored = read_epochs(rows.sparkSession, table)
+    batches = {path.rsplit("/", 2)[-2] for path in stored.inputFiles()}
+    return stored.drop("epoch") if len(batches) == 1 else reduced(stored.drop("epoch"))

@@ -23,14 +23,19 @@ LATE_AFTER_SECONDS = 48 * 3600
 BURST_GAP_SECONDS = 3600
 
 
-def first_copies_so_far(spark: SparkSession, landing: str, state_dir: str, columns: Sequence[str]) -> DataFrame:
+def first_copies_so_far(spark: SparkSession, landing: str, state_dir: str,
+                        columns: Sequence[str | Column]) -> DataFrame:
     """Run the stream over all files that have landed, and return the first copy of every review,
-    with its ``received_at`` and ``columns``."""
+    with its ``received_at`` and ``columns``, which are worked out once, when a review arrives."""
+    arrived = epochs.file_stream(spark, landing, schemas.USER_REVIEWS).select("review_id", "received_at", *columns)
+    rest = [name for name in arrived.columns if name != "review_id"]
+
     def first(reviews: DataFrame) -> DataFrame:
-        return reviews.groupBy("review_id").agg(F.min(F.struct("received_at", *columns)).alias("first")).select(
-            "review_id", "first.*")
+        # Few reviews come twice: reducing them before they meet would sort all rows for little.
+        return reviews.repartition("review_id").groupBy("review_id").agg(
+            F.min(F.struct(*rest)).alias("first")).select("review_id", "first.*")
 
-    return epochs.collected(epochs.file_stream(spark, landing, schemas.USER_REVIEWS), first, state_dir, "reviews")
+    return epochs.collected(arrived, first, state_dir, "reviews")
 
 
 def published(result: DataFrame, state_dir: str) -> DataFrame:

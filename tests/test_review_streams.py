@@ -120,6 +120,15 @@ def test_many_small_files_are_taken_in_at_once(spark, tmp_path, job):
     assert len(list((tmp_path / "state").rglob("epoch=*"))) == len(folders)
 
 
+def test_rows_of_a_single_batch_are_not_reduced_again(spark, tmp_path, capsys):
+    plans = []
+    for i in range(2):
+        _land(spark, str(tmp_path / "reviews"), i, _made_up()[i::2], schemas.USER_REVIEWS)
+        streams.stream_review_dedup(spark, str(tmp_path / "reviews"), str(tmp_path / "state")).explain()
+        plans.append(capsys.readouterr().out)
+    assert "Exchange" not in plans[0] and "Exchange" in plans[1]
+
+
 @pytest.mark.parametrize(("after", "n_bursts"), [(3_600_000_000, 1), (3_600_000_001, 2)])
 def test_a_burst_goes_on_for_exactly_an_hour(spark, after, n_bursts):
     rows = spark.createDataFrame([("Alpha", 0), ("Alpha", after)], "app string, at long").select(
