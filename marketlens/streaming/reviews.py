@@ -89,9 +89,10 @@ def stream_complaint_bursts(spark: SparkSession, landing: str, state_dir: str,
     app and day, then those of neighbouring days where they touch, so no task needs all of an app's
     reviews.
     """
-    first = first_copies_so_far(spark, landing, state_dir, ["app", "sentiment", "posted_at"])
-    negative = first.where((F.col("sentiment") == "Negative") & F.col("app").isNotNull()
-                           & on_time(late_after_seconds))
+    counts = (F.col("sentiment") == "Negative") & F.col("app").isNotNull() & on_time(late_after_seconds)
+    complaint = F.when(counts, F.struct("app", "posted_at")).alias("complaint")
+    negative = first_copies_so_far(spark, landing, state_dir, [complaint]).where(
+        F.col("complaint").isNotNull()).select("complaint.*")
     single = negative.select("app", F.col("posted_at").alias("first_posted"),
                              F.col("posted_at").alias("last_posted"), F.lit(1).alias("reviews"))
     by_day = _joined_bursts(single, gap_seconds, utc_day("first_posted").alias("day"))

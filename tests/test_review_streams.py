@@ -129,6 +129,14 @@ def test_rows_of_a_single_batch_are_not_reduced_again(spark, tmp_path, capsys):
     assert "Exchange" not in plans[0] and "Exchange" in plans[1]
 
 
+def test_only_complaints_carry_their_app_and_time(spark, tmp_path):
+    _land(spark, str(tmp_path / "reviews"), 0, _made_up(), schemas.USER_REVIEWS)
+    streams.stream_complaint_bursts(spark, str(tmp_path / "reviews"), str(tmp_path / "state"))
+    stored = spark.read.parquet(str(tmp_path / "state" / "reviews"))
+    assert stored.columns == ["review_id", "received_at", "complaint", "epoch"]
+    assert 0 < stored.where("complaint IS NOT NULL").count() < stored.count() == 400
+
+
 @pytest.mark.parametrize(("after", "n_bursts"), [(3_600_000_000, 1), (3_600_000_001, 2)])
 def test_a_burst_goes_on_for_exactly_an_hour(spark, after, n_bursts):
     rows = spark.createDataFrame([("Alpha", 0), ("Alpha", after)], "app string, at long").select(
