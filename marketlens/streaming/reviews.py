@@ -72,9 +72,10 @@ def daily_review_windows(spark: SparkSession, landing: str, state_dir: str,
     Reviews without a posting time, or first received more than ``late_after_seconds`` after it,
     are left out.
     """
-    first = first_copies_so_far(spark, landing, state_dir, ["sentiment", "posted_at"])
-    days = first.where(on_time(late_after_seconds)).groupBy(
-        utc_day("posted_at").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("reviews"))
+    day = F.when(on_time(late_after_seconds), utc_day("posted_at")).alias("day")
+    first = first_copies_so_far(spark, landing, state_dir, [day, "sentiment"])
+    days = first.where(F.col("day").isNotNull()).groupBy("day", "sentiment").agg(
+        F.count(F.lit(1)).alias("reviews"))
     return published(days, state_dir)
 
 

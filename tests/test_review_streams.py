@@ -137,6 +137,13 @@ def test_only_complaints_carry_their_app_and_time(spark, tmp_path):
     assert 0 < stored.where("complaint IS NOT NULL").count() < stored.count() == 400
 
 
+def test_daily_windows_store_days_and_no_times(spark, tmp_path):
+    _land(spark, str(tmp_path / "reviews"), 0, _made_up(), schemas.USER_REVIEWS)
+    streams.daily_review_windows(spark, str(tmp_path / "reviews"), str(tmp_path / "state"))
+    stored = spark.read.parquet(str(tmp_path / "state" / "reviews"))
+    assert dict(stored.dtypes)["day"] == "date" and "posted_at" not in stored.columns
+
+
 @pytest.mark.parametrize(("after", "n_bursts"), [(3_600_000_000, 1), (3_600_000_001, 2)])
 def test_a_burst_goes_on_for_exactly_an_hour(spark, after, n_bursts):
     rows = spark.createDataFrame([("Alpha", 0), ("Alpha", after)], "app string, at long").select(
