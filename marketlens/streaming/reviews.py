@@ -58,9 +58,9 @@ def stream_review_dedup(spark: SparkSession, landing: str, state_dir: str) -> Da
 
 def stream_app_sentiment(spark: SparkSession, landing: str, state_dir: str) -> DataFrame:
     """Per-app count and mean of valid polarity over all reviews so far, each counted once."""
-    first = first_copies_so_far(spark, landing, state_dir, ["app", "sentiment_polarity"])
-    valid = first.select("app", parse_numeric("sentiment_polarity").alias("p")).where(
-        F.col("app").isNotNull() & is_real_number("p"))
+    first = first_copies_so_far(spark, landing, state_dir,
+                                ["app", parse_numeric("sentiment_polarity").alias("p")])
+    valid = first.where(F.col("app").isNotNull() & is_real_number("p"))
     return published(valid.groupBy("app").agg(F.count(F.lit(1)).alias("valid_reviews"),
                                               F.avg("p").alias("average_polarity")), state_dir)
 

@@ -144,6 +144,12 @@ def test_daily_windows_store_days_and_no_times(spark, tmp_path):
     assert dict(stored.dtypes)["day"] == "date" and "posted_at" not in stored.columns
 
 
+def test_polarity_is_parsed_when_a_review_arrives(spark, tmp_path):
+    _land(spark, str(tmp_path / "reviews"), 0, _made_up(), schemas.USER_REVIEWS)
+    streams.stream_app_sentiment(spark, str(tmp_path / "reviews"), str(tmp_path / "state"))
+    assert dict(spark.read.parquet(str(tmp_path / "state" / "reviews")).dtypes)["p"] == "double"
+
+
 @pytest.mark.parametrize(("after", "n_bursts"), [(3_600_000_000, 1), (3_600_000_001, 2)])
 def test_a_burst_goes_on_for_exactly_an_hour(spark, after, n_bursts):
     rows = spark.createDataFrame([("Alpha", 0), ("Alpha", after)], "app string, at long").select(
